@@ -1,8 +1,9 @@
 """A small HTML tree and selector helper used inside Arrow-batched UDFs.
 
-Pages are tokenised with the standard library's ``html.parser`` (entities are
-decoded there) and assembled into a tree with the HTML5 rules that matter for
-saved pages: void elements take no children, an open ``<p>`` closes when a block
+Pages are tokenised with one compiled regular expression (comments, doctype,
+start and end tags; text and attribute values are entity-decoded with
+``html.unescape``) and assembled into a tree with the HTML5 rules that matter
+for saved pages: void elements take no children, an open ``<p>`` closes when a block
 starts, ``<li>`` closes an open ``<li>``, a stray ``</p>`` yields an empty
 paragraph and unmatched end tags are ignored.  Selectors match a tag name and a
 whole class token and return matches in document order.
@@ -10,8 +11,8 @@ whole class token and return matches in document order.
 
 from __future__ import annotations
 
-from html import escape
-from html.parser import HTMLParser
+import re
+from html import escape, unescape
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -32,12 +33,15 @@ RAW_TEXT = frozenset(("script", "style"))
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "elems", "cls", "parent")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.elems: list = []
+        value = attrs.get("class")
+        self.cls = frozenset(value.split()) if value else frozenset()
         self.parent = parent
 
     # -- text and attributes -------------------------------------------------
@@ -55,18 +59,18 @@ class Node:
     def get(self, name: str):
         return self.attrs.get(name)
 
-    def classes(self) -> list[str]:
-        value = self.attrs.get("class")
-        return value.split() if value else []
+    def classes(self) -> frozenset:
+        return self.cls
 
     # -- selection ----------------------------------------------------------
     def iter(self):
         """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = self.elems[::-1]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
+            if node.elems:
+                stack.extend(node.elems[::-1])
 
     def find_all(self, tags, cls: str | None = None, id_: str | None = None):
         if isinstance(tags, str):
@@ -74,7 +78,7 @@ class Node:
         for node in self.iter():
             if tags and node.tag not in tags:
                 continue
-            if cls is not None and cls not in node.classes():
+            if cls is not None and cls not in node.cls:
                 continue
             if id_ is not None and node.attrs.get("id") != id_:
                 continue
@@ -105,9 +109,38 @@ class Node:
         out.append(f"</{self.tag}>")
 
 
-class _TreeBuilder(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)"
+    r"|<![^>]*>?"
+    r"|<\?[^>]*>?"
+    r"|<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(
+    r"([^\t\n\f\r />\"'=][^\t\n\f\r />\"'=]*)"
+    r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
+)
+
+
+def _attrs(text: str) -> dict:
+    out: dict = {}
+    if not text or text.isspace():
+        return out
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        out[name] = "" if value is None else (unescape(value) if "&" in value else value)
+    return out
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
@@ -123,7 +156,7 @@ class _TreeBuilder(HTMLParser):
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attrs: dict) -> Node:
         if tag in CLOSES_P:
             i = self._in_scope("p", P_SCOPE)
             if i > 0:
@@ -135,42 +168,71 @@ class _TreeBuilder(HTMLParser):
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
         parent = self.stack[-1]
-        node = Node(tag, {}, parent)
-        for key, value in attrs:
-            node.attrs.setdefault(key, value)
+        node = Node(tag, attrs, parent)
         parent.children.append(node)
+        parent.elems.append(node)
         if tag not in VOID:
             self.stack.append(node)
+        return node
 
-    def handle_startendtag(self, tag, attrs):
-        # HTML5 ignores the self-closing flag on non-void elements.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag == "p" and self._in_scope("p", P_SCOPE) < 0:
-            self.handle_starttag("p", [])
+            self.start("p", {})
         if tag == "br":
-            self.handle_starttag("br", [])
+            self.start("br", {})
             return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)
                 return
 
-    def handle_data(self, data):
+    def text(self, data: str) -> None:
+        if not data:
+            return
         parent = self.stack[-1]
         if parent.children and isinstance(parent.children[-1], str):
             parent.children[-1] += data
         else:
             parent.children.append(data)
 
+    def feed(self, html: str) -> None:
+        pos = 0
+        n = len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                break
+            if m.start() > pos:
+                chunk = html[pos:m.start()]
+                self.text(unescape(chunk) if "&" in chunk else chunk)
+            pos = m.end()
+            tag = m.group(2)
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if m.group(1):
+                self.end(tag)
+                continue
+            self.start(tag, _attrs(m.group(3)))
+            if tag in RAW_TEXT:
+                close = re.compile(rf"</{tag}[\t\n\f\r />]", re.I).search(html, pos)
+                stop = close.start() if close else n
+                self.text(html[pos:stop])
+                self.end(tag)
+                if close is None:
+                    return
+                gt = html.find(">", close.end() - 1)
+                pos = n if gt < 0 else gt + 1
+        if pos < n:
+            tail = html[pos:]
+            self.text(unescape(tail) if "&" in tail else tail)
+
 
 def parse_html(html: str | None) -> Node:
     """Parse a document (or fragment) into a tree rooted at a ``#document`` node."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
-        builder.close()
     return builder.root
 
 

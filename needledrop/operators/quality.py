@@ -36,22 +36,36 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame, pa
     return orphans.agg(F.count("*").alias("violations"))
 
 
+RULE_COLUMNS = ("table_name", "column_name", "rule", "parent_table", "parent_column")
+
+
 def audit(relations: dict[str, DataFrame], rules: list[dict], spark) -> DataFrame:
     """Violation counts per rule; NULL for unknown tables, columns or rules.
 
-    ``rules`` is the (small, fixed) configuration table as a list of dicts.
-    """
+    ``rules`` is the (small, fixed) configuration table as a list of dicts.  All
+    not_null rules of one table share a single scan; unique and relationship
+    rules are one aggregation or anti join each.  The parts are unioned, so the
+    report is one job."""
     parts = []
+    not_null: dict[str, list[dict]] = {}
     for rule in rules:
-        meta = [F.lit(rule.get(k)).cast("string").alias(k) for k in
-                ("table_name", "column_name", "rule", "parent_table", "parent_column")]
+        table, column, kind = rule.get("table_name"), rule.get("column_name"), rule.get("rule")
+        df = relations.get(table)
+        if kind == "not_null" and df is not None and column in df.columns:
+            not_null.setdefault(table, []).append(rule)
+            continue
         counted = _rule_count(relations, rule)
         if counted is None:
-            parts.append(spark.range(1).select(*meta, F.lit(None).cast("bigint").alias("violations")))
-        else:
-            parts.append(counted.select(*meta, F.col("violations").cast("bigint")))
+            counted = spark.range(1).select(F.lit(None).cast("bigint").alias("violations"))
+        parts.append(counted.select(*_meta(rule), F.col("violations").cast("bigint")))
+    for table, table_rules in not_null.items():
+        counts = relations[table].agg(
+            *[F.count_if(F.col(r["column_name"]).isNull()).alias(f"v{i}") for i, r in enumerate(table_rules)]
+        )
+        for i, r in enumerate(table_rules):
+            parts.append(counts.select(*_meta(r), F.col(f"v{i}").cast("bigint").alias("violations")))
     if not parts:
-        return spark.createDataFrame([], REPORT_DDL)
+        return spark.createDataFrame([], REPORT_DDL).withColumn("passed", F.lit(None).cast("boolean"))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
@@ -76,6 +90,10 @@ def _rule_count(relations: dict[str, DataFrame], rule: dict) -> DataFrame | None
     return None
 
 
+def _meta(rule: dict):
+    return [F.lit(rule.get(k)).cast("string").alias(k) for k in RULE_COLUMNS]
+
+
 def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """Duplicate key values, excess rows beyond the first per key, NULL-key rows.
 

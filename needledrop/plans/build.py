@@ -2,8 +2,8 @@
 
     scan snapshots -> pick current fetch per URL -> parse once (staged)
         -> quarantine rejected pages (or fail in strict mode)
-        -> write the eight typed tables into a new version folder
-        -> publish the version -> audit tables and views -> write the report
+        -> write the eight typed tables into a new segment folder
+        -> publish the segment -> audit tables and views -> write the report
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import quality
 from ..operators.warehouse import TABLE_NAMES
 from ..sources import warehouse_store as store
+from .staging import stage
 from .warehouse import ReviewWarehouse
 
 
@@ -23,17 +24,16 @@ class RejectedPageError(ValueError):
     """Strict load found a page that fails validation."""
 
 
+SOURCES = "_sources"
+
+
 @dataclass
 class BuildResult:
     root: str
-    version: str
+    segment: str
     warehouse: ReviewWarehouse
     audit: DataFrame | None
 
-    @property
-    def folder(self) -> str:
-        return f"{self.root.rstrip('/')}/{self.version}"
-
 
 def audit_rules_list(rules: DataFrame) -> list[dict]:
     """The distinct rule rows of the (small, fixed) audit configuration."""
@@ -58,17 +58,25 @@ def build_warehouse(
     wh = ReviewWarehouse.from_snapshots(snapshots, overrides)
     if strict:
         ensure_all_accepted(wh.records)
-    version = store.new_version()
-    folder = store.write_set(wh.tables, out_root, version)
+    folder = store.new_segment(out_root)
+    store.write_segment({**wh.tables, SOURCES: source_stamps(wh.records)}, folder)
     wh.quarantine.write.parquet(f"{folder}/_quarantine")
-    store.publish(spark, out_root, version)
-    written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES, version))
+    store.publish(spark, out_root, [folder])
+    written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES))
     report = None
     if rules is not None:
-        report = quality.audit(written.relations(), audit_rules_list(rules), spark)
+        relations = {name: stage(df) for name, df in written.relations().items()}
+        report = quality.audit(relations, audit_rules_list(rules), spark)
         report.write.parquet(f"{folder}/_audit")
         report = spark.read.parquet(f"{folder}/_audit")
-    return BuildResult(out_root, version, written, report)
+    return BuildResult(out_root, folder, written, report)
+
+
+def source_stamps(records: DataFrame) -> DataFrame:
+    """Fetch time of the snapshot each loaded review came from."""
+    return records.where(F.col("accepted")).select(
+        F.col("url").alias("review_url"), F.col("review_scrape_ts").alias("source_ts")
+    )
 
 
 def audit_failed(report: DataFrame) -> bool:

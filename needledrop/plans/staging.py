@@ -17,7 +17,12 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not root:
+        return cached
+    spark.sparkContext.setCheckpointDir(root)
+    # The checkpoint write re-reads its input; persisting first means the rows
+    # are computed once, then the cache is released.
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

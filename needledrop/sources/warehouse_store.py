@@ -1,13 +1,16 @@
-"""Writing and reading warehouse sets: eight typed tables published together.
-
-A build writes every table of a set into a fresh version folder and only then
-points ``<root>/_current`` at it.  Readers follow the pointer, so they see either
-the previous complete set or the new complete set, never a mix; a failed build
-leaves the pointer untouched.
+"""Writing and reading warehouse sets: typed tables published together.
+
+A published version is a list of *segments*; each segment is a folder holding
+one Parquet data set per table.  A build writes one segment, an append adds a
+segment, and a merge writes a replacement segment.  Only after every write of
+a segment succeeded does ``<root>/_current`` (a one-record JSON file) switch to
+the new list, so readers see either the previous complete set or the new one,
+and a failed write leaves the published set untouched.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +19,46 @@ from pyspark.sql import functions as F
 POINTER = "_current"
 
 
-def new_version() -> str:
-    return "v-" + uuid.uuid4().hex[:16]
+def new_segment(root: str) -> str:
+    return f"{root.rstrip('/')}/seg-{uuid.uuid4().hex[:16]}"
 
 
-def write_set(tables: dict[str, DataFrame], root: str, version: str, mode: str = "errorifexists") -> str:
-    """Write each table to ``<root>/<version>/<name>`` as Parquet; returns the folder."""
-    folder = f"{root.rstrip('/')}/{version}"
+def write_segment(tables: dict[str, DataFrame], folder: str) -> str:
+    """Write each table to ``<folder>/<name>`` as Parquet; returns the folder."""
     for name, df in tables.items():
-        df.write.mode(mode).parquet(f"{folder}/{name}")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     return folder
 
 
-def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Point readers at ``version`` (a single small overwrite)."""
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/{POINTER}"
-    )
+def publish(spark: SparkSession, root: str, segments: list[str]) -> None:
+    """Point readers at ``segments`` (a single small overwrite)."""
+    spark.createDataFrame([(json.dumps(segments),)], "segments string").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{root.rstrip('/')}/{POINTER}")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def current_segments(spark: SparkSession, root: str) -> list[str]:
     try:
-        rows = spark.read.schema("version string").json(f"{root.rstrip('/')}/{POINTER}").collect()
+        rows = spark.read.schema("segments string").json(f"{root.rstrip('/')}/{POINTER}").collect()
     except Exception:
-        return None
-    return rows[0]["version"] if rows else None
+        return []
+    return json.loads(rows[0]["segments"]) if rows else []
+
+
+def read_table(spark: SparkSession, segments: list[str], name: str, schema: str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*[f"{s}/{name}" for s in segments])
 
 
-def read_set(spark: SparkSession, root: str, names, version: str | None = None) -> dict[str, DataFrame]:
-    version = version or current_version(spark, root)
-    if version is None:
+def read_set(spark: SparkSession, root: str, names, schemas: dict | None = None) -> dict[str, DataFrame]:
+    segments = current_segments(spark, root)
+    if not segments:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{version}/{name}") for name in names}
+    schemas = schemas or {}
+    return {name: read_table(spark, segments, name, schemas.get(name)) for name in names}
 
 
-def with_source(df: DataFrame) -> DataFrame:
-    """Add the file each row was read from (lineage)."""
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+def with_segment(df: DataFrame) -> DataFrame:
+    """Add the segment folder each row was read from."""
+    path = F.col("_metadata.file_path")
+    return df.withColumn("segment", F.regexp_extract(path, r"^(.*)/[^/]+/[^/]+$", 1))
