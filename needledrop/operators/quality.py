@@ -42,56 +42,75 @@ RULE_COLUMNS = ("table_name", "column_name", "rule", "parent_table", "parent_col
 def audit(relations: dict[str, DataFrame], rules: list[dict], spark) -> DataFrame:
     """Violation counts per rule; NULL for unknown tables, columns or rules.
 
-    ``rules`` is the (small, fixed) configuration table as a list of dicts.  All
-    not_null rules of one table share a single scan; unique and relationship
-    rules are one aggregation or anti join each.  The parts are unioned, so the
-    report is one job."""
-    parts = []
-    not_null: dict[str, list[dict]] = {}
-    for rule in rules:
+    ``rules`` is the (small, fixed) configuration table as a list of dicts.
+    Rules are treated as data: every rule contributes narrow (rule_id, value)
+    rows -- projections of one column, so scans read only that column -- and
+    all rules of a kind are answered by one aggregation (unique, not_null) or
+    one anti join (relationships).  The audit costs a fixed handful of
+    shuffles however many rules are declared."""
+    unique, not_null, child, parent = [], [], [], []
+    meta = []
+    for rid, rule in enumerate(rules):
+        meta.append((rid, *[rule.get(k) for k in RULE_COLUMNS]))
         table, column, kind = rule.get("table_name"), rule.get("column_name"), rule.get("rule")
         df = relations.get(table)
-        if kind == "not_null" and df is not None and column in df.columns:
-            not_null.setdefault(table, []).append(rule)
+        if df is None or column not in df.columns:
             continue
-        counted = _rule_count(relations, rule)
-        if counted is None:
-            counted = spark.range(1).select(F.lit(None).cast("bigint").alias("violations"))
-        parts.append(counted.select(*_meta(rule), F.col("violations").cast("bigint")))
-    for table, table_rules in not_null.items():
-        counts = relations[table].agg(
-            *[F.count_if(F.col(r["column_name"]).isNull()).alias(f"v{i}") for i, r in enumerate(table_rules)]
-        )
-        for i, r in enumerate(table_rules):
-            parts.append(counts.select(*_meta(r), F.col(f"v{i}").cast("bigint").alias("violations")))
-    if not parts:
-        return spark.createDataFrame([], REPORT_DDL).withColumn("passed", F.lit(None).cast("boolean"))
-    report = parts[0]
+        value = F.col(column).cast("string").alias("value")
+        if kind == "unique":
+            unique.append(df.select(F.lit(rid).alias("rule_id"), value).where(F.col("value").isNotNull()))
+        elif kind == "not_null":
+            not_null.append(df.select(F.lit(rid).alias("rule_id"), F.col(column).isNull().alias("is_null")))
+        elif kind == "relationships":
+            target = relations.get(rule.get("parent_table"))
+            parent_column = rule.get("parent_column")
+            if target is None or parent_column not in target.columns:
+                continue
+            child.append(df.select(F.lit(rid).alias("rule_id"), value).where(F.col("value").isNotNull()))
+            parent.append(
+                target.select(F.lit(rid).alias("rule_id"), F.col(parent_column).cast("string").alias("value"))
+                .where(F.col("value").isNotNull())
+            )
+    counts = []
+    if unique:
+        dup = _union(unique).groupBy("rule_id", "value").count().where(F.col("count") > 1)
+        counts.append(dup.groupBy("rule_id").agg(F.count("*").alias("violations")))
+    if not_null:
+        counts.append(_union(not_null).groupBy("rule_id").agg(F.count_if("is_null").alias("violations")))
+    if child:
+        orphans = _union(child).join(_union(parent).distinct(), ["rule_id", "value"], "left_anti")
+        counts.append(orphans.groupBy("rule_id").agg(F.count("*").alias("violations")))
+    known = spark.createDataFrame(
+        [(rid,) for rid, rule in enumerate(rules) if _known(relations, rule)], "rule_id int"
+    ).withColumn("violations", F.lit(0))
+    counts.append(known)
+    per_rule = _union(counts).groupBy("rule_id").agg(F.max("violations").cast("bigint").alias("violations"))
+    rules_df = spark.createDataFrame(meta, "rule_id int, " + ", ".join(f"{c} string" for c in RULE_COLUMNS))
+    return (
+        rules_df.join(per_rule, "rule_id", "left")
+        .select(*RULE_COLUMNS, "violations")
+        .withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
     for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
-
-
-def _rule_count(relations: dict[str, DataFrame], rule: dict) -> DataFrame | None:
-    table, column, kind = rule.get("table_name"), rule.get("column_name"), rule.get("rule")
-    df = relations.get(table)
-    if df is None or column not in df.columns:
-        return None
-    if kind == "unique":
-        return unique_violations(df, column)
-    if kind == "not_null":
-        return not_null_violations(df, column)
-    if kind == "relationships":
-        parent = relations.get(rule.get("parent_table"))
-        parent_column = rule.get("parent_column")
-        if parent is None or parent_column not in parent.columns:
-            return None
-        return relationship_violations(df, column, parent, parent_column)
-    return None
+        out = out.unionByName(part)
+    return out
 
 
-def _meta(rule: dict):
-    return [F.lit(rule.get(k)).cast("string").alias(k) for k in RULE_COLUMNS]
+def _known(relations: dict[str, DataFrame], rule: dict) -> bool:
+    df = relations.get(rule.get("table_name"))
+    if df is None or rule.get("column_name") not in df.columns:
+        return False
+    kind = rule.get("rule")
+    if kind in ("unique", "not_null"):
+        return True
+    if kind == "relationships":
+        parent = relations.get(rule.get("parent_table"))
+        return parent is not None and rule.get("parent_column") in parent.columns
+    return False
 
 
 def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:

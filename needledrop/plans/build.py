@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import quality
 from ..operators.warehouse import TABLE_NAMES
 from ..sources import warehouse_store as store
+from ..operators.views import standard_reviews_flat
 from .staging import stage
 from .warehouse import ReviewWarehouse
 
@@ -65,7 +66,14 @@ def build_warehouse(
     written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES))
     report = None
     if rules is not None:
-        relations = {name: stage(df) for name, df in written.relations().items()}
+        # Tables are read from the written files; the flat views, which several
+        # rules scan, are materialised once.
+        flat = stage(written.reviews_flat)
+        relations = {
+            **written.tables,
+            "reviews_flat": flat,
+            "standard_reviews_flat": standard_reviews_flat(flat),
+        }
         report = quality.audit(relations, audit_rules_list(rules), spark)
         report.write.parquet(f"{folder}/_audit")
         report = spark.read.parquet(f"{folder}/_audit")

@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for reuse by several outputs.
+    """Keep ``df`` for reuse by several outputs of one job.
+
+    The rows are persisted in executor memory, spilling to disk; Spark's cache
+    manager also reuses the entry for any later plan with the same result.  A
+    lost executor only loses cached blocks, which are recomputed from the
+    (short) lineage.  Use ``cut_lineage`` where lineage grows with iterations.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and truncate its lineage.
 
     With ``spark.checkpoint.dir`` set (required on a cluster) the rows are
-    checkpointed to that shared folder, which also cuts the lineage so a lost
-    executor does not re-run the HTML parse.  Without it (a notebook, a test
-    session) the rows are persisted in memory and on local disk and recomputed
-    from lineage if lost.
+    checkpointed to that shared folder, so a lost executor never replays
+    earlier iterations.  Without it (a notebook, a test session) the rows are
+    persisted, and recomputed from lineage if lost.
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None)
