@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.reviews import current_snapshots, parse_records
-from ..operators.warehouse import TABLE_NAMES, build_tables
+from ..operators.warehouse import TABLE_NAMES, build_tables, conform
 from ..sources import warehouse_store as store
 from .build import SOURCES, source_stamps
 from .staging import stage
@@ -59,8 +59,10 @@ def _rows_of(tables: dict[str, DataFrame], name: str, urls: DataFrame, how: str)
     df = tables[name]
     if name in CARD_TABLES:
         keyed = df.withColumn("_review_url", _review_url_of_card())
-        return keyed.join(urls.withColumnRenamed("review_url", "_review_url"), "_review_url", how).drop("_review_url")
-    return df.join(urls, "review_url", how)
+        out = keyed.join(urls.withColumnRenamed("review_url", "_review_url"), "_review_url", how)
+    else:
+        out = df.join(urls, "review_url", how)
+    return out.select(*df.columns)
 
 
 @dataclass
@@ -115,6 +117,7 @@ def merge_refetched(spark: SparkSession, root: str, snapshots: DataFrame, overri
             merged[name] = existing["artists"].unionByName(added)
         else:
             merged[name] = _rows_of(existing, name, replaced, "left_anti").unionByName(new_tables[name])
+    merged = {name: conform(df, name) for name, df in merged.items()}
     merged[SOURCES] = sources.join(replaced, "review_url", "left_anti").unionByName(source_stamps(accepted))
     folder = store.new_segment(root)
     store.write_segment(merged, folder)
