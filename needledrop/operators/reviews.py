@@ -131,17 +131,21 @@ def standard_flag(record_cols: dict | None = None) -> Column:
     )
 
 
-def parse_records(current: DataFrame, overrides: DataFrame, preamble: str = SUNDAY_PREAMBLE) -> DataFrame:
-    """One typed record per current snapshot, with validation codes.
-
-    ``current`` has url, review_scrape_ts and html.  ``overrides`` has title, artist
-    and body; the planner broadcasts it only when its measured size is small.
+def parse_records(
+    current: DataFrame, overrides: DataFrame, preamble: str = SUNDAY_PREAMBLE, carry: tuple = ()
+) -> DataFrame:
+    """One typed record per input page, with validation codes.
+
+    ``current`` has url, review_scrape_ts and html (plus any ``carry`` columns,
+    which pass through unchanged).  ``overrides`` has title, artist and body; the
+    planner broadcasts it only when its measured size is small.
     """
-    parsed = parse_review_pages(current.select("url", "review_scrape_ts", "html"))
+    parsed = parse_review_pages(current.select("url", "review_scrape_ts", "html", *carry))
     raw = F.col("raw")
     typed = parsed.select(
         "url",
         "review_scrape_ts",
+        *carry,
         "raw",
         F.array_distinct(
             F.transform(raw["artists"], lambda a: F.struct(C.utrim(a["name"]).alias("name"), a["href"].alias("url")))
@@ -183,7 +187,7 @@ def parse_records(current: DataFrame, overrides: DataFrame, preamble: str = SUND
         "body", F.when(overridable, F.col("_ov_body")).otherwise(F.col("extracted_body"))
     )
     checked = with_body.withColumn("errors", _errors(F.col("raw")))
-    return checked.withColumn("accepted", F.size("errors") == 0).select(*RECORD_COLUMNS)
+    return checked.withColumn("accepted", F.size("errors") == 0).select(*RECORD_COLUMNS, *carry)
 
 
 def records_from_snapshots(snapshots: DataFrame, overrides: DataFrame) -> DataFrame:

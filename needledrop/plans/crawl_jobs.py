@@ -147,9 +147,10 @@ def review_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Field-level differences between consecutive content versions of a page."""
     versions = FR.version_history(archive.snapshots(spark, base))
     parsed = parse_records(
-        versions.select("url", F.col("valid_from").alias("review_scrape_ts"), "html"),
+        versions.select("url", F.col("valid_from").alias("review_scrape_ts"), "html", "version"),
         archive.body_overrides(spark, base),
-    ).join(versions.select("url", F.col("valid_from").alias("review_scrape_ts"), "version"), ["url", "review_scrape_ts"])
+        carry=("version",),
+    )
     parse_ok = ~F.exists("errors", lambda e: e.isin("missing_element", "bad_number", "bad_date"))
     values = parsed.select(
         "url",

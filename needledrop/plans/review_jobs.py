@@ -95,7 +95,7 @@ normalize_tombstone_label_map = _table("tombstone_label_map")
 normalize_tombstone_release_year_map = _table("tombstone_release_year_map")
 
 
-def artist_collisions(spark: SparkSession, base: str) -> DataFrame:
+def artist_id_collisions_report(spark: SparkSession, base: str) -> DataFrame:
     """Artist ids that several (name, link) pairs map to."""
     return artist_id_collisions(_records(spark, base))
 
