@@ -59,10 +59,22 @@ def with_ready(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("ready", review_ready(F.col("html")))
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python step at least one task per core.
+
+    A scan yields one task per file split, so a small or unsplittable input can
+    land on a single task; only then are rows spread round-robin.  Inputs that
+    already have as many partitions as the cluster has cores pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """The fetch that counts for each URL: its latest ready row, ties broken by the
     greatest html.  URLs with no ready fetch drop out (they belong to the retry list)."""
-    flagged = with_ready(snapshots.select("url", "review_scrape_ts", "html"))
+    flagged = with_ready(spread_for_python(snapshots.select("url", "review_scrape_ts", "html")))
     return latest_ready(flagged, "url", "review_scrape_ts", ["html"])
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.staging import stage
+
 SHINGLE_WORDS = 5
 
 
@@ -33,9 +35,9 @@ def shingle_sets(reviews: DataFrame, url: str = "review_url", body: str = "body"
 def near_duplicates(reviews: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 6) -> DataFrame:
     """Pairs (url_a < url_b) of bodies whose shingle Jaccard index >= threshold."""
     set_key = F.sha2(F.array_join(F.transform("shingles", lambda h: h.cast("string")), ","), 256)
-    sets = shingle_sets(reviews).withColumn("set_id", set_key)
+    sets = stage(shingle_sets(reviews).withColumn("set_id", set_key))
     # One entry per distinct shingle set (a verified duplicate group).
-    uniq = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    uniq = stage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
     # MinHash: per set, the minimum of each seeded hash over its shingles, as
     # partial aggregates over the exploded shingles (fixed-width hash aggregation).
     exploded = uniq.select("set_id", F.explode("shingles").alias("h"))

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 def stage(df: DataFrame) -> DataFrame:
     """Keep ``df`` for reuse by several outputs of one job.
 
-    The rows are persisted in executor memory, spilling to disk; Spark's cache
-    manager also reuses the entry for any later plan with the same result.  A
-    lost executor only loses cached blocks, which are recomputed from the
-    (short) lineage.  Use ``cut_lineage`` where lineage grows with iterations.
+    The rows are persisted in executor memory, spilling to disk, and filled at
+    once: branches of a later plan run concurrently and would otherwise each
+    recompute the input before the cache exists.  Spark's cache manager also
+    reuses the entry for any later plan with the same result.  A lost executor
+    only loses cached blocks, which are recomputed from the (short) lineage.
+    Use ``cut_lineage`` where lineage grows with iterations.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
