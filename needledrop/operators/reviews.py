@@ -62,11 +62,12 @@ def with_ready(snapshots: DataFrame) -> DataFrame:
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give a Python step at least one task per core.
 
-    A scan yields one task per file split, so a small or unsplittable input can
-    land on a single task; only then are rows spread round-robin.  Inputs that
-    already have as many partitions as the cluster has cores pass unchanged."""
+    A scan yields tasks per file split, so an input of a few files can land on
+    a handful of tasks; only then are rows spread round-robin.  Inputs made of
+    at least as many files as the cluster has cores (any large archive) pass
+    unchanged, without a shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.warehouse import TABLE_NAMES
+from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS
 from ..sources import warehouse_store as store
 from ..operators.views import standard_reviews_flat
 from .staging import stage
@@ -63,7 +63,7 @@ def build_warehouse(
     store.write_segment({**wh.tables, SOURCES: source_stamps(wh.records)}, folder)
     wh.quarantine.write.parquet(f"{folder}/_quarantine")
     store.publish(spark, out_root, [folder])
-    written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES))
+    written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES, TABLE_SCHEMAS))
     report = None
     if rules is not None:
         # Tables are read from the written files; the flat views, which several
@@ -74,9 +74,8 @@ def build_warehouse(
             "reviews_flat": flat,
             "standard_reviews_flat": standard_reviews_flat(flat),
         }
-        report = quality.audit(relations, audit_rules_list(rules), spark)
+        report = stage(quality.audit(relations, audit_rules_list(rules), spark))
         report.write.parquet(f"{folder}/_audit")
-        report = spark.read.parquet(f"{folder}/_audit")
     return BuildResult(out_root, folder, written, report)
 
 

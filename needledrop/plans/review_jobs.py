@@ -149,6 +149,19 @@ def audit_in_memory(spark: SparkSession, base: str) -> DataFrame:
     return quality.audit(wh.relations(), audit_rules_list(archive.audit_rules(spark, base)), spark)
 
 
+def load_review_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Parse, validate, normalise and publish a warehouse set without auditing it;
+    returns its reviews table."""
+    result = build_warehouse(
+        spark,
+        archive.snapshots(spark, base),
+        archive.body_overrides(spark, base),
+        None,
+        scratch_path(spark, "warehouse"),
+    )
+    return conform(result.warehouse.table("reviews"), "reviews")
+
+
 def build_review_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """Build, publish and audit a warehouse set; returns its reviews table."""
     result = build_warehouse(
