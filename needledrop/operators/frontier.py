@@ -173,8 +173,9 @@ def url_frontier(manifests: DataFrame, snapshots: DataFrame) -> DataFrame:
 def duplicate_report(snapshots: DataFrame) -> DataFrame:
     """Per URL fetched twice or more: repeats, refetches and changed content.
 
-    Documents are compared by digest; three partial aggregations (per fetch,
-    per timestamp, per URL) keep every exchange narrow and skew-tolerant."""
+    Documents are compared by digest.  Every step is a partial aggregation with
+    fixed-size buffers (per fetch, per timestamp, per URL, and a distinct count
+    of ready digests), so the most-fetched URL never accumulates a list."""
     rows = snapshots.select(
         "url", "review_scrape_ts", digest().alias("h"), review_ready(F.col("html")).alias("ready")
     )
@@ -185,23 +186,24 @@ def duplicate_report(snapshots: DataFrame) -> DataFrame:
         F.sum("n").alias("n"),
         F.count("*").alias("distinct_rows"),
         F.sum(F.when(F.col("ready"), F.col("n")).otherwise(0)).alias("ready_rows"),
-        F.collect_set(F.when(F.col("ready"), F.col("h"))).alias("ready_hashes"),
     )
     per_url = per_ts.groupBy("url").agg(
         F.sum("n").alias("rows"),
         F.sum("distinct_rows").alias("distinct_rows"),
         F.sum("ready_rows").alias("ready_rows"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ready_hashes")))).cast("bigint").alias("versions"),
         F.count_if(F.col("distinct_rows") >= 2).cast("bigint").alias("same_ts_conflicts"),
         F.min("review_scrape_ts").alias("first_ts"),
         F.max("review_scrape_ts").alias("last_ts"),
     )
-    return per_url.where(F.col("rows") >= 2).select(
+    versions = per_row.where(F.col("ready")).select("url", "h").distinct().groupBy("url").agg(
+        F.count("*").alias("versions")
+    )
+    return per_url.where(F.col("rows") >= 2).join(versions, "url", "left").select(
         "url",
         F.col("rows").cast("bigint"),
         F.col("distinct_rows").cast("bigint"),
         F.col("ready_rows").cast("bigint"),
-        "versions",
+        F.coalesce(F.col("versions"), F.lit(0)).cast("bigint").alias("versions"),
         "same_ts_conflicts",
         "first_ts",
         "last_ts",

@@ -26,6 +26,7 @@ class RejectedPageError(ValueError):
 
 
 SOURCES = "_sources"
+QUARANTINE = "_quarantine"
 
 
 @dataclass
@@ -60,10 +61,13 @@ def build_warehouse(
     if strict:
         ensure_all_accepted(wh.records)
     folder = store.new_segment(out_root)
-    store.write_segment({**wh.tables, SOURCES: source_stamps(wh.records)}, folder)
-    wh.quarantine.write.parquet(f"{folder}/_quarantine")
+    store.write_segment(
+        {**wh.tables, SOURCES: source_stamps(wh.records), QUARANTINE: wh.quarantine}, folder
+    )
     store.publish(spark, out_root, [folder])
-    written = ReviewWarehouse.from_tables(store.read_set(spark, out_root, TABLE_NAMES, TABLE_SCHEMAS))
+    written = ReviewWarehouse.from_tables(
+        {name: store.read_table(spark, [folder], name, TABLE_SCHEMAS[name]) for name in TABLE_NAMES}
+    )
     report = None
     if rules is not None:
         # Tables are read from the written files; the flat views, which several

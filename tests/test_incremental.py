@@ -75,3 +75,27 @@ def test_rejected_refetch_keeps_old_rows(spark, scratch):
     assert [r["url"] for r in res.quarantine.collect()] == ["/r/a/"]
     scores = [r["score"] for r in store.read_set(spark, root, ["tombstones"])["tombstones"].collect()]
     assert scores == [8.4]
+
+
+def test_strict_build_names_the_rejected_page_and_publishes_nothing(spark, scratch):
+    from needledrop.plans.build import RejectedPageError
+
+    rows = [("/r/ok/", T1, review_page()), ("/r/bad/", T1, review_page(cards=[card(score="11")]))]
+    root = f"{scratch}/strict"
+    with pytest.raises(RejectedPageError, match="/r/bad/"):
+        build_warehouse(spark, snaps(spark, rows), no_overrides(spark), None, root, strict=True)
+    assert store.current_segments(spark, root) == []
+    lenient = build_warehouse(spark, snaps(spark, rows), no_overrides(spark), None, root)
+    assert [r["review_url"] for r in lenient.warehouse.table("reviews").collect()] == ["/r/ok/"]
+    quarantined = spark.read.parquet(f"{lenient.segment}/_quarantine").collect()
+    assert [(r["url"], r["errors"]) for r in quarantined] == [("/r/bad/", ["score_range"])]
+
+
+def test_rebuild_gives_identical_tables(spark, scratch):
+    rows = [("/r/a/", T1, review_page()), ("/r/b/", T2, review_page(cards=[card("B", labels=("X", "Y"))]))]
+    a, b = f"{scratch}/a", f"{scratch}/b"
+    build_warehouse(spark, snaps(spark, rows), no_overrides(spark), None, a)
+    build_warehouse(spark, snaps(spark, rows), no_overrides(spark), None, b)
+    names = ("reviews", "artists", "tombstones", "artist_review_map", "author_review_map", "genre_review_map",
+             "tombstone_label_map", "tombstone_release_year_map")
+    assert tables(spark, a, names) == tables(spark, b, names)
