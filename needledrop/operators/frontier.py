@@ -243,3 +243,11 @@ def version_history(snapshots: DataFrame, bucket: str = "day") -> DataFrame:
     return versions.select(
         "url", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "html"
     )
+
+
+def history_as_fetches(history: DataFrame) -> DataFrame:
+    """The version starts of a stored history, as ready fetch rows.
+
+    Rows inside a run carry the same html as its start, so the starts alone
+    reproduce every run boundary when new fetches are merged in."""
+    return history.select("url", F.col("valid_from").alias("review_scrape_ts"), "html")

@@ -10,6 +10,7 @@ from ..operators import frontier as FR
 from ..operators.pages import site_content
 from ..operators.reviews import current_snapshots, parse_records
 from ..session import scratch_path
+from .history import update_history
 from ..sources import archive, jsonio
 
 
@@ -102,8 +103,14 @@ def duplicate_snapshot_report(spark: SparkSession, base: str) -> DataFrame:
     return FR.duplicate_report(archive.snapshots(spark, base))
 
 
-def snapshot_version_history(spark: SparkSession, base: str) -> DataFrame:
-    return FR.version_history(archive.snapshots(spark, base))
+def snapshot_version_history(spark: SparkSession, base: str, cutoff: str = "2026-11-01 00:00:00") -> DataFrame:
+    """Build the stored history from fetches before ``cutoff``, then merge the
+    later fetches into it; returns the merged history."""
+    snaps = archive.snapshots(spark, base)
+    before = F.col("review_scrape_ts") < F.lit(cutoff).cast("timestamp_ntz")
+    root = scratch_path(spark, "history")
+    update_history(spark, root, snaps.where(before))
+    return update_history(spark, root, snaps.where(~before))
 
 
 def crawl_coverage_report(spark: SparkSession, base: str) -> DataFrame:

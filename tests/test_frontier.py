@@ -100,3 +100,17 @@ def test_version_history_runs(spark):
     assert [r["valid_from"] for r in hist] == [T0, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=4)]
     assert hist[0]["valid_to"] == hist[1]["valid_from"] and hist[2]["valid_to"] is None
     assert [r["is_current"] for r in hist] == [False, False, True]
+
+
+def test_history_merge_equals_one_pass(spark, scratch):
+    from needledrop.plans.history import update_history
+
+    a, b = review_page(), review_page(abstract="Changed.")
+    seq = [a, a, b, a, a, b, b]
+    rows = [("/r/h/", T0 + dt.timedelta(days=i), h) for i, h in enumerate(seq)]
+    rows += [("/r/k/", T0 + dt.timedelta(days=i), a) for i in range(3)]
+    one_pass = sorted(tuple(r) for r in FR.version_history(snaps(spark, rows)).collect())
+    root = f"{scratch}/hist"
+    update_history(spark, root, snaps(spark, rows[:4]))
+    merged = update_history(spark, root, snaps(spark, rows[4:]))
+    assert sorted(tuple(r) for r in merged.collect()) == one_pass
