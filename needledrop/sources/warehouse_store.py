@@ -24,13 +24,13 @@ def new_segment(root: str) -> str:
     return f"{root.rstrip('/')}/seg-{uuid.uuid4().hex[:16]}"
 
 
-def write_segment(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> str:
+def write_segment(tables: dict[str, DataFrame], folder: str, parallel: int = 16) -> str:
     """Write each table to ``<folder>/<name>`` as Parquet; returns the folder.
 
     The writes are submitted from a small thread pool so Spark runs them as
     concurrent jobs over the shared (cached) input; any failure is raised
     after all submitted writes finish, before anything is published."""
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         futures = [
             pool.submit(lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{folder}/{n}"))
             for name, df in tables.items()
