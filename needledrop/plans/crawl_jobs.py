@@ -120,8 +120,8 @@ def crawl_coverage_report(spark: SparkSession, base: str) -> DataFrame:
         "listed", F.lit(True)
     )
     status = FR.fetch_status(snaps).select("url", F.col("attempts").alias("rows"), "any_ready")
-    judged = parse_records(current_snapshots(snaps), archive.body_overrides(spark, base)).select("url", "accepted")
-    per_url = listed.join(status, "url", "full").join(judged, "url", "left")
+    checked = parse_records(current_snapshots(snaps), archive.body_overrides(spark, base)).select("url", "accepted")
+    per_url = listed.join(status, "url", "full").join(checked, "url", "left")
     listed_c = F.coalesce(F.col("listed"), F.lit(False))
     fetched = F.col("rows").isNotNull()
     stages = {
