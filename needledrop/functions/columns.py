@@ -45,12 +45,17 @@ def paragraph_count(body) -> Column:
     return (F.regexp_count(col_(body), F.lit("\n\n")) + 1).cast("int")
 
 
-def artist_id(name, url) -> Column:
+def artist_id(name, url, strip_prefix: bool = False) -> Column:
     """Derived artist id: the URL with the leading characters ``/artis`` stripped as a
-    set and the trailing slashes removed; without a URL, ``various-`` + the
-    lower-cased name with spaces as hyphens."""
+    set (so ``/artists/tide/`` gives ``de``) and the trailing slashes removed;
+    without a URL, ``various-`` + the lower-cased name with spaces as hyphens.
+
+    ``strip_prefix=True`` removes the literal ``/artists/`` prefix instead, which
+    keeps slugs that start with those letters intact; the default matches the
+    ids already stored in existing warehouses."""
     url = col_(url)
-    from_url = F.regexp_replace(F.regexp_replace(url, r"^[/artis]+", ""), r"/+$", "")
+    leading = r"^/artists/" if strip_prefix else r"^[/artis]+"
+    from_url = F.regexp_replace(F.regexp_replace(url, leading, ""), r"/+$", "")
     from_name = F.concat(F.lit("various-"), F.lower(F.replace(col_(name), F.lit(" "), F.lit("-"))))
     return F.when(url.isNull(), from_name).otherwise(from_url)
 

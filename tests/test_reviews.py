@@ -174,3 +174,11 @@ def test_paragraph_count(spark):
 def test_unicode_trim(spark):
     got = spark.range(1).select(C.utrim(F.lit("   x y 　\n")).alias("t")).first()["t"]
     assert got == "x y"
+
+
+def test_artist_id_with_true_prefix_removal(spark):
+    row = spark.range(1).select(
+        C.artist_id(F.lit("Tide"), F.lit("/artists/tide/"), strip_prefix=True).alias("a"),
+        C.artist_id(F.lit("Tide"), F.lit("/artists/12-tide/"), strip_prefix=True).alias("b"),
+    ).first()
+    assert (row["a"], row["b"]) == ("tide", "12-tide")
