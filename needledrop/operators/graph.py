@@ -25,7 +25,7 @@ def bipartite_components(edges: DataFrame, item: str, group: str, max_rounds: in
         F.col("item").isNotNull() & F.col("grp").isNotNull()
     ).distinct())
     labels = cut_lineage(links.select("item").distinct().withColumn("label", F.col("item")))
-    group_labels = None
+    group_labels = previous_groups = None
     for _ in range(max_rounds):
         group_labels = stage(
             links.join(labels, "item").groupBy("grp").agg(F.min("label").alias("label"))
@@ -40,6 +40,10 @@ def bipartite_components(edges: DataFrame, item: str, group: str, max_rounds: in
             .limit(1)
             .count()
         )
+        labels.unpersist()
+        if previous_groups is not None:
+            previous_groups.unpersist()
+        previous_groups = group_labels
         labels = new_labels
         if changed == 0:
             break

@@ -2,7 +2,9 @@
 
 Both models train and score as distributed Spark ML pipelines over features
 built with native expressions; nothing is collected to the driver except the
-fitted coefficients.
+fitted coefficients.  Terms are hashed into 2**14 features: the per-partition
+training aggregates are dense (labels x features), so the feature space is
+kept small enough for modest executor and driver heaps.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def _tokens(col: str = "body"):
     return RegexTokenizer(inputCol=col, outputCol="tokens", pattern=TERM_PATTERN, gaps=False, toLowercase=True)
 
 
-def genre_model(labelled: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0):
+def genre_model(labelled: DataFrame, num_features: int = 1 << 14, smoothing: float = 1.0):
     """Multinomial naive Bayes over body term counts; one training row per
     (review, genre), so a review with two genres teaches both.  Returns the
     label indexer and the fitted text model."""
@@ -84,7 +86,7 @@ def reissue_features(records: DataFrame) -> DataFrame:
     )
 
 
-def reissue_model(features: DataFrame, num_features: int = 1 << 16):
+def reissue_model(features: DataFrame, num_features: int = 1 << 14):
     pipeline = Pipeline(
         stages=[
             _tokens(),
