@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from .reviews import with_standard
 
 
 def _sorted_values(value, *order):
@@ -124,3 +125,66 @@ def standard_reviews_flat(flat: DataFrame) -> DataFrame:
         F.col("release_year").try_cast("int").alias("release_year"),
         "body",
     )
+
+
+def reviews_flat_from_records(records: DataFrame, artists: DataFrame) -> DataFrame:
+    """``reviews_flat`` computed from accepted review records.
+
+    Each record already holds its cards, labels, years, authors and genres as
+    arrays, so those strings are built row by row with no shuffle; only the
+    artist names (first-seen name per id, from the ``artists`` table) need one
+    join and one per-review aggregation.  Gives the same rows as
+    ``reviews_flat`` over tables built from the same records."""
+    rec = with_standard(records.where(F.col("accepted") & (F.size("tombstones") > 0)))
+    tomb = F.col("tombstones")
+    pub = F.col("pub_date")
+
+    def flag_text(field, since):
+        return F.filter(
+            F.transform(tomb, lambda t: C.mask_before(t[field], pub, since).cast("int").cast("string")),
+            lambda v: v.isNotNull(),
+        )
+
+    labels = F.flatten(F.transform(tomb, lambda t: F.array_sort(F.coalesce(t["labels"], F.array().cast("array<string>")))))
+    years = F.flatten(
+        F.transform(tomb, lambda t: F.array_sort(F.coalesce(t["release_years"], F.array().cast("array<int>"))))
+    )
+    flat = rec.select(
+        F.col("url").alias("review_url"),
+        "is_standard_review",
+        C.joined(F.filter(F.transform(tomb, lambda t: t["title"]), lambda v: v.isNotNull())).alias("title"),
+        C.joined(F.filter(F.transform(tomb, lambda t: C.score_text(t["score"])), lambda v: v.isNotNull())).alias("score"),
+        C.joined(flag_text("best_new_music", C.BNM_SINCE)).alias("best_new_music"),
+        C.joined(flag_text("best_new_reissue", C.BNR_SINCE)).alias("best_new_reissue"),
+        C.joined(F.array_sort("authors")).alias("authors"),
+        C.joined(F.array_sort("genres")).alias("genres"),
+        C.joined(labels).alias("labels"),
+        "pub_date",
+        C.joined(F.transform(years, lambda y: y.cast("string"))).alias("release_year"),
+        "body",
+    )
+    credits = rec.select(
+        F.col("url").alias("review_url"),
+        F.explode(F.transform("artists", lambda a: C.artist_id(a["name"], a["url"]))).alias("artist_id"),
+    )
+    artist_group = (
+        credits.join(artists.select("artist_id", "name"), "artist_id", "inner")
+        .groupBy("review_url")
+        .agg(C.joined(_sorted_values("name")).alias("artists"), F.count("*").alias("artist_count"))
+    )
+    return flat.join(artist_group, "review_url", "left").select(
+        "review_url",
+        "is_standard_review",
+        F.col("artist_count").cast("bigint").alias("artist_count"),
+        "artists",
+        "title",
+        "score",
+        "best_new_music",
+        "best_new_reissue",
+        "authors",
+        "genres",
+        "labels",
+        "pub_date",
+        "release_year",
+        "body",
+    )

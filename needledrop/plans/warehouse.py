@@ -47,6 +47,9 @@ class ReviewWarehouse:
 
     @cached_property
     def reviews_flat(self) -> DataFrame:
+        if self.records is not None:
+            # Built from the parsed records: no per-child shuffles.
+            return V.reviews_flat_from_records(self.records, self.table("artists"))
         return V.reviews_flat(self.tables)
 
     @cached_property

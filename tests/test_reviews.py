@@ -182,3 +182,10 @@ def test_artist_id_with_true_prefix_removal(spark):
         C.artist_id(F.lit("Tide"), F.lit("/artists/12-tide/"), strip_prefix=True).alias("b"),
     ).first()
     assert (row["a"], row["b"]) == ("tide", "12-tide")
+
+
+def test_flat_view_from_records_equals_view_over_tables(spark, data_dir):
+    wh = ReviewWarehouse.from_archive(spark, f"{data_dir}/sf0.01")
+    from_records = sorted(tuple(r) for r in V.reviews_flat_from_records(wh.records, wh.table("artists")).collect())
+    over_tables = sorted(tuple(r) for r in V.reviews_flat(wh.tables).collect())
+    assert from_records == over_tables
