@@ -256,3 +256,18 @@ def approx_score_quantiles_by_year(tables: dict[str, DataFrame], accuracy: int =
     return rows.groupBy("pub_year").agg(q.alias("q")).select(
         "pub_year", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
+
+
+def label_year_trends(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per record label and publication year: cards, reviews, mean card score and
+    best-new-music cards, to follow labels over time."""
+    labels = tables["tombstone_label_map"].select("review_tombstone_id", "label").distinct()
+    cards = tables["tombstones"].select("review_tombstone_id", "review_url", "score", "best_new_music")
+    years = tables["reviews"].select("review_url", F.year("pub_date").alias("pub_year"))
+    rows = labels.join(cards, "review_tombstone_id").join(years, "review_url")
+    return rows.groupBy("label", "pub_year").agg(
+        F.count("*").alias("cards"),
+        F.count_distinct("review_url").alias("reviews"),
+        F.avg("score").alias("avg_score"),
+        F.count_if(F.coalesce(F.col("best_new_music"), F.lit(False))).cast("bigint").alias("bnm_cards"),
+    )

@@ -80,7 +80,18 @@ SELECT * FROM (
   FROM standard_reviews_flat) WHERE rank <= 10
 """
 
+# Per label and publication year: cards, reviews, mean score, best-new-music cards.
+LABEL_YEAR_TRENDS = """
+SELECT m.label, CAST(year(r.pub_date) AS INT) AS pub_year, COUNT(*) AS cards,
+       COUNT(DISTINCT t.review_url) AS reviews, AVG(t.score) AS avg_score,
+       COUNT(*) FILTER (WHERE t.best_new_music) AS bnm_cards
+FROM (SELECT DISTINCT review_tombstone_id, label FROM tombstone_label_map) m
+JOIN tombstones t USING (review_tombstone_id) JOIN reviews r USING (review_url)
+GROUP BY 1, 2
+"""
+
 QUERIES = {
+    "label_year_trends": LABEL_YEAR_TRENDS,
     "genre_year_scores": GENRE_YEAR_SCORES,
     "author_activity": AUTHOR_ACTIVITY,
     "label_scores": LABEL_SCORES,

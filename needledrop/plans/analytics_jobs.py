@@ -73,3 +73,7 @@ def approx_distinct_artists_by_genre(spark: SparkSession, base: str) -> DataFram
 
 def approx_score_quantiles_by_year(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_score_quantiles_by_year(_wh(spark, base).tables)
+
+
+def label_year_trends(spark: SparkSession, base: str) -> DataFrame:
+    return A.label_year_trends(_wh(spark, base).tables)

@@ -32,6 +32,7 @@ def spark_result(name, wh):
         "release_lag_distribution": lambda: A.release_lag_distribution(t),
         "multi_release_summary": lambda: A.multi_release_summary(t["tombstones"]),
         "top_reviews_per_year": lambda: A.top_reviews_per_year(wh.standard_reviews_flat),
+        "label_year_trends": lambda: A.label_year_trends(t),
     }[name]()
 
 
