@@ -1,12 +1,9 @@
-"""Connected components over bipartite link tables, as iterated DataFrame joins.
-
-Items (artist ids) are linked through shared groups (reviews, names).  Instead
-of emitting every pair of items in a group -- quadratic in a popular group --
-each round sends the smallest known label from items to their groups and back
-(two joins and two partial ``min`` aggregations).  Labels converge to the
-smallest item id of each component after a number of rounds bounded by the
-component diameter.  The item labels of every round are checkpointed to
-``spark.checkpoint.dir`` (when set), so lineage stays one round deep.
+"""Connected components by alternating star contraction.
+
+Each round points every node at the smallest node it can see and drops the rest
+of the link, so a chain halves and a hub collapses at once: the number of rounds
+grows with the logarithm of the longest path.  Only link tables move between
+rounds; they are checkpointed, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,44 +11,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.staging import cut_lineage, stage
-
 
-def bipartite_components(edges: DataFrame, item: str, group: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Label every item and group with the smallest item id of its component.
+def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
+    """One contraction step over links (a, b) with a > b.
 
-    ``edges`` holds (item, group) pairs; returns (item, label) and (group, label)."""
-    links = cut_lineage(edges.select(F.col(item).alias("item"), F.col(group).alias("grp")).where(
-        F.col("item").isNotNull() & F.col("grp").isNotNull()
-    ).distinct())
-    labels = cut_lineage(links.select("item").distinct().withColumn("label", F.col("item")))
-    group_labels = previous_groups = None
-    for _ in range(max_rounds):
-        group_labels = stage(
-            links.join(labels, "item").groupBy("grp").agg(F.min("label").alias("label"))
-        )
-        new_labels = cut_lineage(
-            links.join(group_labels, "grp").groupBy("item").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "item")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+    With `larger_only`, every node hands its larger neighbours to the smallest
+    node it sees; otherwise it hands over itself and its smaller neighbours.
+    """
+    if larger_only:
+        seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        seen = links
+    least = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    moved = seen.join(least, "a")
+    if larger_only:
+        pairs = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("root").alias("b"))
+    else:
+        pairs = moved.select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(
+            least.select("a", F.col("root").alias("b"))
         )
-        labels.unpersist()
-        if previous_groups is not None:
-            previous_groups.unpersist()
-        previous_groups = group_labels
-        labels = new_labels
-        if changed == 0:
+    return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node that `links` names; component is the least node.
+
+    `left` and `right` are columns of one ordered type.  Links may repeat, point
+    either way or join a node to itself; links with a null end are left out.
+    The session needs a checkpoint folder.
+    """
+    ends = links.select(F.col(left).alias("x"), F.col(right).alias("y")).dropna()
+    ends = ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().checkpoint()
+    current, state = ends.where("a != b"), None
+    while True:
+        current = _stars(_stars(current, larger_only=True), larger_only=False).checkpoint()
+        # A forest of stars no longer changes: compare an order-free digest of the links.
+        found = current.agg(
+            F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        ).first()
+        if tuple(found) == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        state = tuple(found)
+    roots = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(roots, "node", "left_anti")
+    return roots.unionByName(alone.select("node", F.col("node").alias("component")))
+
+
+def bipartite_components(edges: DataFrame, item: str, group: str) -> tuple[DataFrame, DataFrame]:
+    """Label every item and group with the smallest item of its component.
+
+    `edges` holds (item, group) pairs; returns (item, label) and (group, label).
+    Within a group all items are linked to the smallest one, never to each other.
+    """
+    pairs = edges.select(F.col(item).alias("item"), F.col(group).alias("grp")).dropna().distinct().checkpoint()
+    first = pairs.groupBy("grp").agg(F.min("item").alias("first_item"))
+    labels = connected_components(pairs.join(first, "grp"), "item", "first_item")
     return (
-        labels.select(F.col("item").alias(item), "label"),
-        group_labels.select(F.col("grp").alias(group), "label"),
+        labels.select(F.col("node").alias(item), F.col("component").alias("label")),
+        first.join(labels, F.col("first_item") == F.col("node")).select(F.col("grp").alias(group), F.col("component").alias("label")),
     )
 
 
