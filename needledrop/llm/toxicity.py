@@ -189,7 +189,7 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         slope = x.T @ (toxic - chance) - (weights - prior)
         bend = (x * (chance * (1 - chance))[:, None]).T @ x + np.eye(len(prior))
         step = np.linalg.solve(bend, slope)
-        weights = weights + step * min(1.0, 1.0 / np.abs(step).max())
+        weights = weights + step / max(1.0, np.abs(step).max())
     return weights
 
 
