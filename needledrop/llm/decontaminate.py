@@ -25,7 +25,7 @@ from .common import ALNUM, alnum_words, table
 
 WINDOW = 10
 SAMPLE = 16
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 200_000
 BLOCK_PHRASES = 200_000
 
 

@@ -94,7 +94,7 @@ def clause_words(text: str | None) -> list[bytes]:
 class Lexicon(dict):
     """Class of every word, found by the longest known stem and then remembered."""
 
-    def __init__(self, stems: set[bytes], words: set[bytes], remembered: int = 500_000):
+    def __init__(self, stems: set[bytes], words: set[bytes], remembered: int = 150_000):
         self.stems, self.remembered = stems, remembered
         self.longest = max(map(len, stems), default=0)
         self.known = {w: "I" for w in words}

@@ -1,8 +1,9 @@
 """WARC archives of web pages: writing with revisit records, and reading by boundary chains.
 
-Archives are written by Spark's text writer: the blank line that ends a record is
-its line separator.  For reading, files are split at every record magic, wherever it
-stands, by as many tasks as a file has blocks.  Each piece is a candidate record that
+Archives are written by Spark's text writer and gzipped: the blank line that ends a
+record is its line separator.  For reading, files are split at every record magic,
+wherever it stands; one that isn't compressed is read by as many tasks as it has
+blocks.  Each piece is a candidate record that
 names the offset of its successor.  Pointer jumping from the start of the file tells
 which candidates lie on the chain; magic inside a payload does not, and its piece is
 given back to the record around it.
@@ -51,7 +52,7 @@ def write_archive(pages: DataFrame, path: str, min_shared: int = MIN_SHARED) ->
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit(BLANK),
     )
-    joined.select(F.concat(head, payload).alias("value")).write.option("lineSep", BLANK).text(path)
+    joined.select(F.concat(head, payload).alias("value")).write.option("lineSep", BLANK).option("compression", "gzip").text(path)
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:

@@ -126,6 +126,7 @@ def test_benchmark_phrases_in_several_blocks(spark, docs, no_docs, monkeypatch):
     cut = decontaminate.remove_benchmark_text(docs, benchmark)
     assert cut.columns == docs.columns and cut.where("n_chars != length(text)").count() == 0
     assert decontaminate.remove_benchmark_text(no_docs, benchmark).count() == 0
+    monkeypatch.undo()
     assert decontaminate.remove_benchmark_text(docs, benchmark.limit(0)).count() == docs.count()
 
 
