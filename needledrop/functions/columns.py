@@ -18,7 +18,7 @@ SITE_ROOT = "https://www.sleevenotes.example"
 LISTING_URL_PREFIX = SITE_ROOT + "/reviews/albums/?page="
 
 # Accepted publication-time text: ISO date, optionally with HH:MM[:SS[.fraction]].
-_ISO_NAIVE_RE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+_ISO_NAIVE_RE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\z"
 
 
 def col_(c) -> Column:
@@ -121,5 +121,13 @@ def joined(values, sep: str = ", ") -> Column:
 
 
 def score_text(score) -> Column:
-    """A double as text with at least one fractional digit ('8.0', '10.0', '7.25')."""
-    return col_(score).cast("string")
+    """A double as text with at least one fractional digit ('8.0', '10.0', '0.0005')."""
+    plain = col_(score).cast("string")
+    digits = col_(score).cast("decimal(38,20)").cast("string")
+    return F.when(plain.contains("E"), F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")).otherwise(plain)
+
+
+def number(text) -> Column:
+    """A decimal number with white space around it; NULL for any other text, '8.0d' included."""
+    trimmed = utrim(text)
+    return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), trimmed.try_cast("double"))

@@ -203,7 +203,7 @@ def genre_top_terms(reviews: DataFrame, genre_map: DataFrame, k: int = 20) -> Da
     genre and term, a set bounded by the vocabulary rather than the corpus."""
     terms = reviews.select(
         "review_url",
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}{4,}"), 0))).alias("term"),
+        F.explode(F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(r"\p{L}{4,}"), 0), F.lower))).alias("term"),
     )
     counts = terms.join(genre_map.select("review_url", "genre").distinct(), "review_url").groupBy(
         "genre", "term"

@@ -59,17 +59,13 @@ def with_ready(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("ready", review_ready(F.col("html")))
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python step at least one task per core.
+def spread_for_python(fetches: DataFrame) -> DataFrame:
+    """Deal fetches evenly over the shuffle partitions before pages are parsed.
 
-    A scan yields tasks per file split, so an input of a few files can land on
-    a handful of tasks; only then are rows spread round-robin.  Inputs made of
-    at least as many files as the cluster has cores (any large archive) pass
-    unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+    Parsing costs far more than moving a page, and the time in the key spreads the
+    most-fetched URL as well."""
+    parts = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fetches.repartition(parts, "url", "review_scrape_ts")
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def _cards(raw_cards: Column) -> Column:
         return F.struct(
             C.utrim(c["title"]).alias("title"),
             C.release_years(c["years"]).alias("release_years"),
-            (C.utrim(c["score"])).try_cast("double").alias("score"),
+            C.number(c["score"]).alias("score"),
             F.array_distinct(F.transform(c["labels"], C.utrim)).alias("labels"),
             F.when(c["badge"].isNull(), F.lit(False)).otherwise(~badge.contains("reissue")).alias("best_new_music"),
             F.when(c["badge"].isNull(), F.lit(False)).otherwise(badge.contains("reissue")).alias("best_new_reissue"),
@@ -111,7 +107,7 @@ def _errors(raw: Column) -> Column:
         ),
         "bad_number": F.exists(
             cards,
-            lambda c: (c["score"].isNotNull() & (C.utrim(c["score"])).try_cast("double").isNull())
+            lambda c: (c["score"].isNotNull() & C.number(c["score"]).isNull())
             | C.years_bad(c["years"]),
         ),
         "bad_date": raw["has_time"] & F.col("pub_date").isNull(),

@@ -89,7 +89,7 @@ def artist_id_collisions(records: DataFrame) -> DataFrame:
     rows = artist_rows(accepted(records))
     return (
         rows.groupBy("artist_id")
-        .agg(F.count_distinct("name", "artist_url").alias("variants"), F.count("*").alias("credits"))
+        .agg(F.count_distinct(F.struct("name", "artist_url")).alias("variants"), F.count("*").alias("credits"))
         .where(F.col("variants") > 1)
     )
 

@@ -143,12 +143,6 @@ def audit_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return result.audit
 
 
-def audit_in_memory(spark: SparkSession, base: str) -> DataFrame:
-    """The same audit over the in-memory tables, without writing a set."""
-    wh = _warehouse(spark, base)
-    return quality.audit(wh.relations(), audit_rules_list(archive.audit_rules(spark, base)), spark)
-
-
 def load_review_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """Parse, validate, normalise and publish a warehouse set without auditing it;
     returns its reviews table."""

@@ -2,41 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from ..session import scratch_path
 
-def stage(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for reuse by several outputs of one job.
-
-    The rows are persisted in executor memory, spilling to disk, and filled at
-    once: branches of a later plan run concurrently and would otherwise each
-    recompute the input before the cache exists.  Spark's cache manager also
-    reuses the entry for any later plan with the same result.  A lost executor
-    only loses cached blocks, which are recomputed from the (short) lineage.
-    Use ``cut_lineage`` where lineage grows with iterations.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back.
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and truncate its lineage.
-
-    With ``spark.checkpoint.dir`` set (required on a cluster) the rows are
-    checkpointed to that shared folder, so a lost executor never replays
-    earlier iterations.  Without it (a notebook, a test session) the rows are
-    persisted, and recomputed from lineage if lost.
+    Several outputs of one job then share the rows.  Each call has a folder of its
+    own, so a later run never meets an earlier run's rows, and a lost executor
+    loses nothing that was computed.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not root:
-        return cached
-    spark.sparkContext.setCheckpointDir(root)
-    # The checkpoint write re-reads its input; persisting first means the rows
-    # are computed once, then the cache is released.
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    path = scratch_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

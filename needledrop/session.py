@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     be a folder every executor can reach (a distributed file system on a cluster).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local["):
+        # One machine runs everything, so a folder of its own is shared by definition.
+        root = tempfile.mkdtemp(prefix="needledrop-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(root)

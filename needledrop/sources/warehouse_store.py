@@ -3,9 +3,9 @@
 A published version is a list of *segments*; each segment is a folder holding
 one Parquet data set per table.  A build writes one segment, an append adds a
 segment, and a merge writes a replacement segment.  Only after every write of
-a segment succeeded does ``<root>/_current`` (a one-record JSON file) switch to
-the new list, so readers see either the previous complete set or the new one,
-and a failed write leaves the published set untouched.
+a segment succeeded is the new list added to ``<root>/_current`` as a numbered
+one-record file.  Readers take the highest number, so they see either the previous
+complete set or the new one, and a failed write leaves the published set untouched.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 POINTER = "_current"
+POINTER_SCHEMA = "number bigint, segments string"
 
 
 def new_segment(root: str) -> str:
@@ -41,18 +42,26 @@ def write_segment(tables: dict[str, DataFrame], folder: str, parallel: int = 16)
 
 
 def publish(spark: SparkSession, root: str, segments: list[str]) -> None:
-    """Point readers at ``segments`` (a single small overwrite)."""
-    spark.createDataFrame([(json.dumps(segments),)], "segments string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root.rstrip('/')}/{POINTER}")
+    """Point readers at ``segments`` by adding one small file; nothing is replaced."""
+    number = max((r["number"] for r in _pointers(spark, root)), default=0) + 1
+    spark.createDataFrame([(number, json.dumps(segments))], POINTER_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root.rstrip('/')}/{POINTER}"
+    )
 
 
-def current_segments(spark: SparkSession, root: str) -> list[str]:
+def _pointers(spark: SparkSession, root: str) -> list[Row]:
+    """All published lists; none if nothing was ever published.  Any other read error is raised."""
     try:
-        rows = spark.read.schema("segments string").json(f"{root.rstrip('/')}/{POINTER}").collect()
-    except Exception:
+        return spark.read.schema(POINTER_SCHEMA).json(f"{root.rstrip('/')}/{POINTER}").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    return json.loads(rows[0]["segments"]) if rows else []
+
+
+def current_segments(spark: SparkSession, root: str) -> list[str]:
+    rows = _pointers(spark, root)
+    return json.loads(max(rows, key=lambda r: r["number"])["segments"]) if rows else []
 
 
 def read_table(spark: SparkSession, segments: list[str], name: str, schema: str | None = None) -> DataFrame:
@@ -66,9 +75,3 @@ def read_set(spark: SparkSession, root: str, names, schemas: dict | None = None)
         raise FileNotFoundError(f"no published warehouse under {root}")
     schemas = schemas or {}
     return {name: read_table(spark, segments, name, schemas.get(name)) for name in names}
-
-
-def with_segment(df: DataFrame) -> DataFrame:
-    """Add the segment folder each row was read from."""
-    path = F.col("_metadata.file_path")
-    return df.withColumn("segment", F.regexp_extract(path, r"^(.*)/[^/]+/[^/]+$", 1))
