@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from .common import ALNUM, alnum_words, table
 
@@ -180,16 +180,18 @@ def _spans(mask: np.ndarray) -> np.ndarray:
 
 
 def _search(phrases: Phrases):
-    @F.pandas_udf("struct<n_words: bigint, spans: array<bigint>, items: array<string>>")
+    @F.pandas_udf("struct<n_words: bigint, spans: array<bigint>, items: array<string>, rest: string>")
     def search(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
         rows, at = [], 0
         for shard in _shards(texts):
             for words, (mask, found) in zip(shard, find_phrases(shard, phrases)):
                 for start, end in np.reshape(spans.iloc[at], (-1, 2)).astype(int):
                     mask[start:end] = True
-                rows.append((len(words), _spans(mask), sorted(found.union(items.iloc[at]))))
+                merged = _spans(mask)
+                rest = cut_spans(texts.iloc[at], merged) if len(merged) else None
+                rows.append((len(words), merged, sorted(found.union(items.iloc[at])), rest))
                 at += 1
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+        return pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"])
 
     return search
 
@@ -199,11 +201,6 @@ def _word_count(texts: pd.Series) -> pd.Series:
     return pd.Series([len(alnum_words(t)) for t in texts], dtype="int64")
 
 
-@F.pandas_udf(StringType())
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([cut_spans(t, s) for t, s in zip(texts, spans)])
-
-
 def cut_spans(text: str, spans: np.ndarray) -> str:
     """The text without the words in `spans` and what stands between them; a space joins the rest."""
     raw = text.encode()
@@ -217,7 +214,8 @@ def cut_spans(text: str, spans: np.ndarray) -> str:
 
 
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, found: str) -> DataFrame:
-    """`docs` with a column `found`: number of words, spans of words inside benchmark phrases, sorted item ids.
+    """`docs` with a column `found`: number of words, spans of words inside benchmark phrases, sorted item ids,
+    and the text without these spans if there are any.
 
     Null and empty texts have no words.  An item of fewer than `WINDOW` words is one phrase.
     """
@@ -229,7 +227,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, found: str) -> D
         docs = docs.withColumn(found, _search(phrases)(text, spans, items))
         result = F.col(found)
     if result is None:
-        empty = [_word_count(text).alias("n_words"), blank.cast("array<bigint>").alias("spans"), blank.cast("array<string>").alias("items")]
+        empty = [_word_count(text).alias("n_words"), blank.cast("array<bigint>").alias("spans"), blank.cast("array<string>").alias("items"), F.lit(None).cast("string").alias("rest")]
         docs = docs.withColumn(found, F.struct(*empty))
     return docs
 
@@ -242,7 +240,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     name = "_benchmark_words"
     hit = F.size(f"{name}.spans") > 0
     cut = find_benchmark_words(docs, benchmark, name).withColumn(
-        "text", F.when(hit, _cut(F.when(hit, F.col("text")).otherwise(""), f"{name}.spans")).otherwise(F.col("text"))
+        "text", F.when(hit, F.col(f"{name}.rest")).otherwise(F.col("text"))
     )
     return (
         cut.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

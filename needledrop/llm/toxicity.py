@@ -137,7 +137,7 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = {w.decode() for w in clause_words(text)} - {"."}
             starts = {w[:n] for w in words for n in STEM_LETTERS if n <= len(w)} | {w + "$" for w in words}
             found[toxic].update(starts)
-        if len(found[0]) + len(found[1]) > 300_000:
+        if len(found[0]) + len(found[1]) > 100_000:
             yield _as_frame(found)
             found = {0: Counter(), 1: Counter()}
     yield _as_frame(found)
