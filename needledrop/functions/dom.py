@@ -5,14 +5,18 @@ start and end tags; text and attribute values are entity-decoded with
 ``html.unescape``) and assembled into a tree with the HTML5 rules that matter
 for saved pages: void elements take no children, an open ``<p>`` closes when a block
 starts, ``<li>`` closes an open ``<li>``, a stray ``</p>`` yields an empty
-paragraph and unmatched end tags are ignored.  Selectors match a tag name and a
-whole class token and return matches in document order.
+paragraph, and end tags that match nothing in their scope are ignored: that of an
+inline element never closes a block.  Selectors match a tag name and a whole class
+token and return matches in document order.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html import escape, unescape
+from html.entities import html5
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -28,8 +32,17 @@ CLOSES_P = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that bound the search for an open <p> or <li> to close.
 P_SCOPE = frozenset("applet caption html table td th marquee object template button".split())
+BLOCK_SCOPE = P_SCOPE - {"button"}
 LI_SCOPE = P_SCOPE | {"ol", "ul"}
 RAW_TEXT = frozenset(("script", "style"))
+# Elements whose end tag closes them across any open inline elements.
+BLOCKS = CLOSES_P | P_SCOPE | frozenset("body head li listing".split())
+# Elements that the end tag of an inline element does not reach past.
+SPECIAL = BLOCKS | VOID | RAW_TEXT | frozenset(
+    "colgroup frame frameset iframe noembed noframes noscript plaintext select tbody textarea tfoot thead title tr xmp".split()
+)
+# Elements in which a new <li> leaves the open one outside alone.
+LI_BARRIERS = SPECIAL - {"li", "address", "div", "p"}
 
 
 class Node:
@@ -90,23 +103,62 @@ class Node:
     # -- serialisation --------------------------------------------------------
     def outer_html(self) -> str:
         out: list[str] = []
-        self._write(out)
+        todo: list = [self]
+        while todo:
+            item = todo.pop()
+            if isinstance(item, str):
+                out.append(item)
+                continue
+            attrs = "".join(f' {k}="{escape(v, quote=True)}"' for k, v in item.attrs.items())
+            out.append(f"<{item.tag}{attrs}>")
+            if item.tag in VOID:
+                continue
+            todo.append(f"</{item.tag}>")
+            for child in reversed(item.children):
+                plain = isinstance(child, str) and item.tag not in RAW_TEXT
+                todo.append(escape(child, quote=False) if plain else child)
         return "".join(out)
 
-    def _write(self, out: list[str]) -> None:
-        attrs = "".join(
-            f' {k}="{escape(v, quote=True)}"' if v is not None else f" {k}"
-            for k, v in self.attrs.items()
-        )
-        out.append(f"<{self.tag}{attrs}>")
-        if self.tag in VOID:
-            return
-        for child in self.children:
-            if isinstance(child, str):
-                out.append(child if self.tag in RAW_TEXT else escape(child, quote=False))
-            else:
-                child._write(out)
-        out.append(f"</{self.tag}>")
+
+class Outline:
+    """The elements of a subtree by ``tag`` and ``tag.class``, gathered in one walk.
+
+    Elements are numbered in document order, the top one being 0, so the elements
+    inside another are those of a range of numbers.  A search inside ``None``, an
+    element that was not found, gives ``None``.
+    """
+
+    def __init__(self, top: Node):
+        self.nodes = [top, *top.iter()]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        number = {}
+        for place, node in enumerate(self.nodes):
+            number[node] = place
+            self.places[node.tag].append(place)
+            for token in node.cls:
+                self.places[f"{node.tag}.{token}"].append(place)
+        self.last = list(range(len(self.nodes)))
+        for place in range(len(self.nodes) - 1, -1, -1):
+            if inner := self.nodes[place].elems:
+                self.last[place] = self.last[number[inner[-1]]]
+
+    def inside(self, kind: str, holder: int | None = 0) -> list[int] | None:
+        if holder is None:
+            return None
+        places = self.places.get(kind, [])
+        return places[bisect_right(places, holder) : bisect_right(places, self.last[holder])]
+
+    def first(self, kind: str, holder: int | None = 0) -> int | None:
+        return next(iter(self.inside(kind, holder) or ()), None)
+
+    def text(self, place: int | None) -> str | None:
+        return None if place is None else self.nodes[place].text()
+
+    def texts(self, places: list[int] | None) -> list[str] | None:
+        return None if places is None else [self.nodes[p].text() for p in places]
+
+    def attribute(self, name: str, place: int | None) -> str | None:
+        return None if place is None else self.nodes[place].attrs.get(name)
 
 
 _TOKEN = re.compile(
@@ -121,6 +173,16 @@ _ATTR = re.compile(
     r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
 )
 
+# In attribute values, a name without semicolon counts only if neither "=" nor a letter or digit follows.
+_REFERENCE = re.compile(r"&(?:#\w+;?|([A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=]))))")
+
+
+def _attribute_value(text: str) -> str:
+    """The value with its character references decoded, so that ``?a=1&copy=2`` stays as it is."""
+    if "&" not in text:
+        return text
+    return _REFERENCE.sub(lambda m: m[0] if m[1] and m[1] not in html5 else unescape(m[0]), text)
+
 
 def _attrs(text: str) -> dict:
     out: dict = {}
@@ -135,7 +197,7 @@ def _attrs(text: str) -> dict:
             value = m.group(3)
         if value is None:
             value = m.group(4)
-        out[name] = "" if value is None else (unescape(value) if "&" in value else value)
+        out[name] = "" if value is None else _attribute_value(value)
     return out
 
 
@@ -162,7 +224,7 @@ class _TreeBuilder:
             if i > 0:
                 self._close_to(i)
         if tag == "li":
-            i = self._in_scope("li", LI_SCOPE)
+            i = self._in_scope("li", LI_BARRIERS)
             if i > 0:
                 self._close_to(i)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
@@ -176,15 +238,17 @@ class _TreeBuilder:
         return node
 
     def end(self, tag: str) -> None:
-        if tag == "p" and self._in_scope("p", P_SCOPE) < 0:
-            self.start("p", {})
-        if tag == "br":
-            self.start("br", {})
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
+        if tag == "br" or (tag == "p" and self._in_scope("p", P_SCOPE) < 0):
+            self.start(tag, {})
+            if tag == "br":
                 return
+        if tag in HEADINGS:
+            i = max(self._in_scope(h, BLOCK_SCOPE) for h in HEADINGS)
+        else:
+            scope = {"p": P_SCOPE, "li": LI_SCOPE}.get(tag, BLOCK_SCOPE if tag in BLOCKS else SPECIAL)
+            i = self._in_scope(tag, scope)
+        if i > 0:
+            self._close_to(i)
 
     def text(self, data: str) -> None:
         if not data:

@@ -8,7 +8,9 @@ validation happen afterwards in native Spark expressions
 
 from __future__ import annotations
 
-from .dom import Node, parse_html
+from bisect import bisect_left
+
+from .dom import Node, Outline, parse_html
 
 SITE_CONTENT = "site-content"
 REVIEW_READY_CLASS = "review-body"
@@ -18,80 +20,51 @@ def _content_root(doc: Node) -> Node | None:
     return doc.find("div", id_=SITE_CONTENT)
 
 
-def _texts(nodes) -> list[str]:
-    return [n.text() for n in nodes]
-
-
 def review_fields(html: str | None) -> dict | None:
     """Raw fields of a review page, selected inside its first ``div#site-content``.
 
     Returns None when the page has no such div.  Lists are None when their
     container is missing; strings are None when their element is missing.
     """
-    root = _content_root(parse_html(html))
-    if root is None:
+    top = _content_root(parse_html(html))
+    if top is None:
         return None
-    out: dict = {}
-
-    ul = root.find("ul", "artist-list")
-    if ul is None:
-        out["artists"] = None
-    else:
-        artists = []
-        for li in ul.find_all("li"):
-            a = li.find("a")
-            artists.append({"name": li.text(), "href": a.get("href") if a is not None else None})
-        out["artists"] = artists
-
-    ul = root.find("ul", "genre-list")
-    out["genres"] = None if ul is None else _texts(ul.find_all("li"))
-
-    ul = root.find("ul", "authors-detail")
-    out["authors"] = None if ul is None else _texts(ul.find_all("a", "authors-detail__display-name"))
-
-    time_ = root.find("time", "pub-date")
-    out["has_time"] = time_ is not None
-    out["pub_text"] = None if time_ is None else time_.get("datetime")
-
-    abstract = root.find("div", "review-detail__abstract")
-    out["abstract"] = None if abstract is None else abstract.text()
-
-    text_div = root.find("div", "review-detail__text")
-    contents = None if text_div is None else text_div.find("div", "contents")
-    if contents is None:
-        out["paragraphs"] = None
-    else:
-        paragraphs = []
-        for el in contents.find_all(("p", "hr")):
-            if el.tag == "hr":
-                break
-            paragraphs.append(el.text())
-        out["paragraphs"] = paragraphs
-
-    multi = root.find("div", "multi-tombstone-widget") is not None
-    out["multi"] = multi
-    if multi:
-        card_list = root.find("ul", "review-tombstones")
-        cards = None if card_list is None else list(card_list.find_all("div", "single-album-tombstone"))
-    else:
-        first = root.find("div", "single-album-tombstone")
-        cards = None if first is None else [first]
-    out["cards"] = None if cards is None else [_card_fields(card) for card in cards]
-    return out
-
-
-def _card_fields(card: Node) -> dict:
-    def text_of(tag, cls):
-        node = card.find(tag, cls)
-        return None if node is None else node.text()
-
-    labels = card.find("ul", "labels-list")
+    page = Outline(top)
+    artists = page.inside("li", page.first("ul.artist-list"))
+    published = page.first("time.pub-date")
+    several = page.first("div.multi-tombstone-widget") is not None
+    cards = page.inside("div.single-album-tombstone", page.first("ul.review-tombstones") if several else 0)
+    if not several:
+        cards = cards[:1] or None
+    return {
+        "artists": None if artists is None else [
+            {"name": page.text(entry), "href": page.attribute("href", page.first("a", entry))} for entry in artists
+        ],
+        "genres": page.texts(page.inside("li", page.first("ul.genre-list"))),
+        "authors": page.texts(page.inside("a.authors-detail__display-name", page.first("ul.authors-detail"))),
+        "has_time": published is not None,
+        "pub_text": page.attribute("datetime", published),
+        "abstract": page.text(page.first("div.review-detail__abstract")),
+        "paragraphs": page.texts(_body(page)),
+        "multi": several,
+        "cards": None if cards is None else [_card_fields(page, card) for card in cards],
+    }
+
+
+def _body(page: Outline) -> list[int] | None:
+    """Paragraphs of the review text; a horizontal rule sets trailing notes apart."""
+    contents = page.first("div.contents", page.first("div.review-detail__text"))
+    paragraphs, rule = page.inside("p", contents), page.first("hr", contents)
+    return paragraphs if rule is None else paragraphs[: bisect_left(paragraphs, rule)]
+
+
+def _card_fields(page: Outline, card: int) -> dict:
     return {
-        "title": text_of("h1", "single-album-tombstone__review-title"),
-        "score": text_of("span", "score"),
-        "labels": None if labels is None else _texts(labels.find_all("li")),
-        "years": text_of("span", "single-album-tombstone__meta-year"),
-        "badge": text_of("p", "bnm-txt"),
+        "title": page.text(page.first("h1.single-album-tombstone__review-title", card)),
+        "score": page.text(page.first("span.score", card)),
+        "labels": page.texts(page.inside("li", page.first("ul.labels-list", card))),
+        "years": page.text(page.first("span.single-album-tombstone__meta-year", card)),
+        "badge": page.text(page.first("p.bnm-txt", card)),
     }
 
 

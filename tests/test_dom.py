@@ -78,3 +78,28 @@ def test_listing_fields():
     f = pages.listing_fields(listing_page(["/r/1/", None, "/r/2/", "/r/1/"], last=True))
     assert f == {"loaded": True, "is_last": True, "links": ["/r/1/", "/r/2/", "/r/1/"]}
     assert pages.listing_fields(listing_page(["/r/1/"], loaded=False))["loaded"] is False
+
+
+def test_inline_end_tags_do_not_close_blocks():
+    doc = parse_html('<div id="a"><span><div id="b">x</span><p>y</p></div></span></div><p>z</p>')
+    inner = doc.find("div", id_="b")
+    assert inner.text() == "xy"
+    assert tags(doc) == ["div", "p"]
+    assert tags(parse_html("<h1>a<i>b</h2><p>c</p>")) == ["h1", "p"]
+
+
+def test_names_without_semicolon_in_attributes():
+    doc = parse_html('<a href="?a=1&copy=2&amp;b&notit;&#38;c&copy">&copy=2</a>')
+    assert doc.elems[0].get("href") == "?a=1&copy=2&b&notit;&c©"
+    assert doc.text() == "©=2"
+
+
+def test_deeply_nested_pages():
+    html = '<div id="site-content">' + "<div>" * 5000 + "x" + "</div>" * 5001
+    assert pages.site_content_html(html) == html
+    assert pages.review_fields(html)["cards"] is None
+
+
+def test_notes_after_a_rule_are_no_paragraphs():
+    html = '<div id="site-content"><div class="review-detail__text"><div class="contents"><p>a<p>b<hr><p>c</div></div></div>'
+    assert pages.review_fields(html)["paragraphs"] == ["a", "b"]
