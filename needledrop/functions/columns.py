@@ -30,7 +30,7 @@ def utrim(c) -> Column:
     return F.regexp_replace(col_(c), _TRIM_RE, "")
 
 
-def sanitize_paragraph(c) -> Column:
+def plain_quotes(c) -> Column:
     """Trim, then map NBSP to a space and curly quotes to ASCII quotes."""
     return F.translate(utrim(c), " ‘’“”", " ''\"\"")
 

@@ -7,6 +7,8 @@ aggregate is partial (map-side) before its exchange.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -271,3 +273,26 @@ def label_year_trends(tables: dict[str, DataFrame]) -> DataFrame:
         F.avg("score").alias("avg_score"),
         F.count_if(F.coalesce(F.col("best_new_music"), F.lit(False))).cast("bigint").alias("bnm_cards"),
     )
+
+
+def author_genre_affinity(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per author and genre: the genre's share of the author's reviews against its share of all.
+
+    Every author has a row for every genre.  The genres and their shares
+    are few, so each author gets them as a literal list."""
+    authors = tables["author_review_map"].select("review_url", "author").distinct()
+    genres = tables["genre_review_map"].select("review_url", "genre").distinct()
+    total = tables["reviews"].select(F.count_distinct("review_url")).first()[0]
+    shares = [(r["genre"], r["count"] / total) for r in genres.groupBy("genre").count().collect()]
+    kinds = F.from_json(F.lit(json.dumps([{"genre": g, "share": s} for g, s in shares])), "array<struct<genre:string,share:double>>")
+    each = authors.groupBy("author").agg(F.count("*").alias("all_reviews")).select("author", "all_reviews", F.inline(kinds))
+    covered = authors.join(genres, "review_url").groupBy("author", "genre").agg(F.count("*").alias("n"))
+    reviews = F.coalesce("n", F.lit(0))
+    return each.join(covered, ["author", "genre"], "left").select(
+        "author",
+        "genre",
+        reviews.alias("reviews"),
+        (reviews / F.col("all_reviews")).alias("author_share"),
+        F.col("share").alias("overall_share"),
+        (reviews / F.col("all_reviews") / F.col("share")).alias("affinity"),
+    )

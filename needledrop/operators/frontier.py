@@ -210,44 +210,68 @@ def duplicate_report(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def version_history(snapshots: DataFrame, bucket: str = "day") -> DataFrame:
-    """Content versions of each URL: runs of equal html over its distinct ready
-    rows ordered by (review_scrape_ts, html).
-
-    A URL fetched very often is split by time ``bucket``: run boundaries are found
-    inside each (url, bucket) and stitched to the previous non-empty bucket via a
-    per-URL window over bucket summaries, whose size is bounded by the time span,
-    not by the number of fetches.  Only run starts (the versions) are ranked."""
-    ready = snapshots.select("url", "review_scrape_ts", "html").where(review_ready(F.col("html")))
-    rows = ready.dropDuplicates(["url", "review_scrape_ts", "html"]).withColumn("h", digest()).withColumn(
-        "bucket", F.date_trunc(bucket, "review_scrape_ts")
-    )
-    inner = Window.partitionBy("url", "bucket").orderBy("review_scrape_ts", "html")
-    rows = rows.withColumn("prev_h", F.lag("h").over(inner))
-    tails = rows.groupBy("url", "bucket").agg(F.max(F.struct("review_scrape_ts", "html", "h")).alias("t"))
-    tails = tails.select(
-        "url", "bucket", F.lag("t.h").over(Window.partitionBy("url").orderBy("bucket")).alias("prev_bucket_h")
-    )
-    rows = rows.join(tails, ["url", "bucket"], "left").withColumn(
-        "prev", F.coalesce(F.col("prev_h"), F.col("prev_bucket_h"))
-    )
-    starts = rows.where(F.col("prev").isNull() | (F.col("prev") != F.col("h")))
-    by_url = Window.partitionBy("url").orderBy("review_scrape_ts", "html")
-    versions = starts.select(
+def page_texts(fetches: DataFrame) -> DataFrame:
+    """Each content of a page that finished loading, once: (url, h, html), h being its digest."""
+    texts = fetches.select("url", digest().alias("h"), "html").dropDuplicates(["url", "h"])
+    return texts.where(review_ready(F.col("html")))
+
+
+def fetch_log(fetches: DataFrame, texts: DataFrame) -> DataFrame:
+    """When which content was fetched: distinct (url, h, review_scrape_ts) of finished pages."""
+    log = fetches.select("url", digest().alias("h"), "review_scrape_ts").distinct()
+    return log.join(texts.select("url", "h"), ["url", "h"], "left_semi")
+
+
+def content_versions(log: DataFrame, texts: DataFrame) -> DataFrame:
+    """Runs of equal content per URL, as (url, version, valid_from, valid_to, is_current, h).
+
+    Fetches are ordered by time, those of one moment by html.  Runs are found within a
+    day of a URL and joined up over one row per day, so a URL that is fetched all the
+    time is spread over its days.  Only contents fetched at the same moment are compared
+    as text; everything else moves digests."""
+    at = "review_scrape_ts"
+    moments = log.groupBy("url", at).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    by_text = Window.partitionBy("url", at).orderBy("html")
+    tied = (
+        log.join(moments, ["url", at], "left_semi")
+        .join(texts, ["url", "h"])
+        .select("url", "h", at, F.row_number().over(by_text).alias("place"))
+    )
+    rows = log.join(tied, ["url", "h", at], "left").withColumn("day", F.to_date(at))
+    in_day, by_day = Window.partitionBy("url", "day").orderBy(at, "place"), Window.partitionBy("url").orderBy("day")
+    ends = rows.groupBy("url", "day").agg(F.max_by("h", F.struct(at, "place")).alias("end"))
+    ends = ends.select("url", "day", F.lag("end").over(by_day).alias("day_before"))
+    starts = (
+        rows.withColumn("before", F.lag("h").over(in_day))
+        .join(ends, ["url", "day"])
+        .where(~F.coalesce("before", "day_before").eqNullSafe(F.col("h")))
+    )
+    days = starts.groupBy("url", "day").agg(F.count("*").alias("n"), F.min(at).alias("first"))
+    days = days.select(
         "url",
-        F.row_number().over(by_url).cast("int").alias("version"),
-        F.col("review_scrape_ts").alias("valid_from"),
-        F.lead("review_scrape_ts").over(by_url).alias("valid_to"),
-        "html",
+        "day",
+        (F.sum("n").over(by_day) - F.col("n")).alias("earlier"),
+        F.lead("first").over(by_day).alias("next_day"),
     )
-    return versions.select(
-        "url", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "html"
+    valid_to = F.coalesce(F.lead(at).over(in_day), F.col("next_day"))
+    return starts.join(days, ["url", "day"]).select(
+        "url",
+        (F.col("earlier") + F.row_number().over(in_day)).cast("int").alias("version"),
+        F.col(at).alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "h",
     )
 
 
-def history_as_fetches(history: DataFrame) -> DataFrame:
-    """The version starts of a stored history, as ready fetch rows.
+def with_text(versions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Versions with their html in place of the digest."""
+    return versions.join(texts, ["url", "h"]).select(
+        "url", "version", "valid_from", "valid_to", "is_current", "html"
+    )
+
 
-    Rows inside a run carry the same html as its start, so the starts alone
-    reproduce every run boundary when new fetches are merged in."""
-    return history.select("url", F.col("valid_from").alias("review_scrape_ts"), "html")
+def version_history(fetches: DataFrame) -> DataFrame:
+    """Content versions of each URL over ``fetches`` (url, review_scrape_ts, html)."""
+    texts = page_texts(fetches)
+    return with_text(content_versions(fetch_log(fetches, texts), texts), texts)

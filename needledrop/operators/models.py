@@ -2,13 +2,15 @@
 
 Both models train and score as distributed Spark ML pipelines over features
 built with native expressions; nothing is collected to the driver except the
-fitted coefficients.  Terms are hashed into 2**14 features: the per-partition
+fitted coefficients.  The genre model hashes terms into 2**14 features: its
 training aggregates are dense (labels x features), so the feature space is
 kept small enough for modest executor and driver heaps.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
@@ -17,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..plans.staging import stage
 
 TERM_PATTERN = r"\p{L}{3,}"
+FOLDS = 3
 
 
 def _tokens(col: str = "body"):
@@ -76,6 +80,7 @@ def reissue_features(records: DataFrame) -> DataFrame:
     return single.select(
         F.col("url").alias("review_url"),
         card["title"].alias("title"),
+        "pub_date",
         pub_year.alias("pub_year"),
         F.coalesce(F.size(years), F.lit(0)).cast("double").alias("n_years"),
         F.coalesce(pub_year - F.array_min(years), F.lit(0)).cast("double").alias("lag"),
@@ -86,12 +91,12 @@ def reissue_features(records: DataFrame) -> DataFrame:
     )
 
 
-def reissue_model(features: DataFrame, num_features: int = 1 << 14):
+def reissue_model(features: DataFrame, num_features: int = 1 << 18):
     pipeline = Pipeline(
         stages=[
             _tokens(),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="tfidf"),
             VectorAssembler(inputCols=["n_years", "lag", "span", "words", "tfidf"], outputCol="features"),
             LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0),
         ]
@@ -100,12 +105,18 @@ def reissue_model(features: DataFrame, num_features: int = 1 << 14):
 
 
 def score_unmarked_reissues(records: DataFrame) -> DataFrame:
-    """Probability that a single-release review without a reissue badge covers a
-    reissue, from a model trained on badged and unbadged single releases."""
-    features = reissue_features(records)
-    model = reissue_model(features)
+    """Probability that a single-release review without a reissue badge covers a reissue.
+
+    Each review is scored by a model that has not seen it.  Reviews from before the badge
+    existed are scored too, but are no examples of releases that did not earn it."""
+    features = stage(reissue_features(records).withColumn("fold", F.pmod(F.xxhash64("review_url"), F.lit(FOLDS))))
+    telling = features.where((F.col("label") == 1.0) | (F.col("pub_date") >= F.lit(C.BNR_SINCE).cast("timestamp_ntz")))
     unmarked = features.where(F.col("label") == 0.0)
-    return model.transform(unmarked).select(
+    scored = functools.reduce(DataFrame.unionByName, [
+        reissue_model(telling.where(F.col("fold") != fold)).transform(unmarked.where(F.col("fold") == fold))
+        for fold in range(FOLDS)
+    ])
+    return scored.select(
         "review_url",
         "title",
         "pub_year",

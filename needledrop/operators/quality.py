@@ -134,7 +134,9 @@ def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 def spot_check(reviews: DataFrame, expectations: DataFrame) -> DataFrame:
     """Presence, paragraph count and case-sensitive snippets per expectation."""
-    bodies = reviews.select(F.col("review_url").alias("_url"), "body")
+    # Only the bodies that are asked for move to the join.
+    asked = expectations.select(F.col("url").alias("review_url"))
+    bodies = reviews.join(asked, "review_url", "left_semi").select(F.col("review_url").alias("_url"), "body")
     joined = expectations.join(bodies, expectations["url"] == bodies["_url"], "left")
     found = F.col("_url").isNotNull()
     para_found = F.when(found, C.paragraph_count("body"))

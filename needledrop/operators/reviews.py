@@ -166,7 +166,7 @@ def parse_records(
         C.utrim(raw["abstract"]).alias("abstract"),
         F.when(
             raw["paragraphs"].isNotNull(),
-            F.array_join(F.transform(raw["paragraphs"], C.sanitize_paragraph), "\n\n"),
+            F.array_join(F.transform(raw["paragraphs"], C.plain_quotes), "\n\n"),
         ).alias("extracted_body"),
         F.size(raw["paragraphs"]).alias("paragraphs_raw"),
         F.coalesce(raw["multi"], F.lit(False)).alias("multi"),

@@ -77,3 +77,7 @@ def approx_score_quantiles_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 def label_year_trends(spark: SparkSession, base: str) -> DataFrame:
     return A.label_year_trends(_wh(spark, base).tables)
+
+
+def author_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return A.author_genre_affinity(_wh(spark, base).tables)

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ class RejectedPageError(ValueError):
     """Strict load found a page that fails validation."""
 
 
+class AuditFailedError(ValueError):
+    """An audit found rules that do not pass."""
+
+
 SOURCES = "_sources"
 QUARANTINE = "_quarantine"
 
@@ -93,3 +98,13 @@ def source_stamps(records: DataFrame) -> DataFrame:
 def audit_failed(report: DataFrame) -> bool:
     """True when any rule did not pass (the signal a scheduler should act on)."""
     return report.where(~F.col("passed")).limit(1).count() > 0
+
+
+def signal_failures(report: DataFrame, strict: bool) -> None:
+    """Log the rules that did not pass, or raise when ``strict``."""
+    failed = report.where(~F.col("passed")).select("table_name", "column_name", "rule", "violations").collect()
+    if failed:
+        message = "audit failed: " + "; ".join(f"{r.rule} {r.table_name}.{r.column_name} ({r.violations})" for r in failed)
+        if strict:
+            raise AuditFailedError(message)
+        logging.getLogger(__name__).error(message)

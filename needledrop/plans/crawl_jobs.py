@@ -152,7 +152,7 @@ def _iso(ts):
 
 def review_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Field-level differences between consecutive content versions of a page."""
-    versions = FR.version_history(archive.snapshots(spark, base))
+    versions = update_history(spark, scratch_path(spark, "page-history"), archive.snapshots(spark, base))
     parsed = parse_records(
         versions.select("url", F.col("valid_from").alias("review_scrape_ts"), "html", "version"),
         archive.body_overrides(spark, base),

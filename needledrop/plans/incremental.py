@@ -3,7 +3,7 @@
 * ``append_rows``  -- insert keyed rows into one table; conflicts raise, are
   ignored, or are reported while the other rows go in.
 * ``append_batch`` -- load a later batch of snapshots as a new segment: only new
-  reviews go in, reviews already loaded are reported as conflicts.
+  reviews go in, keys already loaded are reported as conflicts, per table.
 * ``merge_refetched`` -- upsert: reviews whose current snapshot is newer than the
   loaded one get their rows replaced; rejected refetches keep the old rows.
 
@@ -13,13 +13,15 @@ side is collected; AQE picks broadcast or sort-merge from measured sizes.
 
 from __future__ import annotations
 
+import functools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.reviews import current_snapshots, parse_records
-from ..operators.warehouse import TABLE_NAMES, build_tables, conform
+from ..operators.warehouse import TABLE_KEYS, TABLE_NAMES, build_tables, conform
 from ..sources import warehouse_store as store
 from .build import SOURCES, source_stamps
 from .staging import stage
@@ -35,18 +37,23 @@ class KeyConflictError(ValueError):
 def append_rows(spark: SparkSession, target_path: str, rows: DataFrame, key: list[str], mode: str = "warn"):
     """Insert ``rows`` into the Parquet table at ``target_path``.
 
-    mode 'raise': fail without writing if any key exists; 'ignore': insert the
-    rows whose key is new; 'warn': the same, and return the conflicting rows.
-    Returns the conflicting rows (empty DataFrame when there are none)."""
+    A row conflicts when its key is in the table, or when an earlier row of the batch has
+    it.  mode 'raise': fail without writing if there is a conflict; 'ignore': insert the
+    other rows; 'warn': the same, and log how many rows conflict.  Returns the conflicting
+    rows (empty DataFrame when there are none)."""
     if mode not in ("raise", "ignore", "warn"):
         raise ValueError(f"unknown conflict mode {mode!r}")
     target = spark.read.parquet(target_path).select(*key)
-    staged = stage(rows)
-    conflicts = staged.join(target, key, "left_semi")
-    if mode == "raise" and conflicts.limit(1).count() > 0:
-        raise KeyConflictError(f"{conflicts.count()} rows conflict with existing keys {key}")
-    fresh = staged.join(target, key, "left_anti")
-    fresh.write.mode("append").parquet(target_path)
+    staged = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    firsts = staged.groupBy(*key).agg(F.min("_row").alias("_row"))
+    fresh = stage(firsts.join(target, key, "left_anti").select("_row"))
+    conflicts = staged.join(fresh, "_row", "left_anti").select(*rows.columns)
+    if mode != "ignore" and (found := conflicts.count()):
+        message = f"{found} rows conflict with existing keys {key}"
+        if mode == "raise":
+            raise KeyConflictError(message)
+        logging.getLogger(__name__).warning(message)
+    staged.join(fresh, "_row", "left_semi").select(*rows.columns).write.mode("append").parquet(target_path)
     return conflicts
 
 
@@ -79,8 +86,14 @@ def append_batch(spark: SparkSession, root: str, snapshots: DataFrame, overrides
     loaded = existing["reviews"].select("review_url")
     records = stage(parse_records(current_snapshots(snapshots), overrides))
     accepted = records.where(F.col("accepted"))
-    conflicts = accepted.select(F.col("url").alias("review_url")).join(loaded, "review_url", "left_semi")
-    fresh = accepted.join(loaded.withColumnRenamed("review_url", "url"), "url", "left_anti")
+    loaded = loaded.withColumnRenamed("review_url", "url")
+    refused = build_tables(accepted.join(loaded, "url", "left_semi"))
+    refused["artists"] = build_tables(accepted)["artists"].join(existing["artists"], "artist_id", "left_semi")
+    conflicts = functools.reduce(DataFrame.unionByName, [
+        refused[name].select(F.lit(name).alias("table_name"), F.concat_ws(", ", *key).alias("key")).distinct()
+        for name, key in TABLE_KEYS.items()
+    ])
+    fresh = stage(accepted.join(loaded, "url", "left_anti"))
     tables = build_tables(fresh)
     tables["artists"] = tables["artists"].join(existing["artists"].select("artist_id"), "artist_id", "left_anti")
     tables[SOURCES] = source_stamps(fresh)
@@ -88,9 +101,7 @@ def append_batch(spark: SparkSession, root: str, snapshots: DataFrame, overrides
     store.write_segment(tables, folder)
     quarantine = records.where(~F.col("accepted")).select("url", "review_scrape_ts", "errors")
     quarantine.write.parquet(f"{folder}/_quarantine")
-    conflicts.select(F.lit("reviews").alias("table_name"), F.col("review_url").alias("key")).write.parquet(
-        f"{folder}/_conflicts"
-    )
+    conflicts.write.parquet(f"{folder}/_conflicts")
     store.publish(spark, root, segments + [folder])
     return LoadResult(segments + [folder], spark.read.parquet(f"{folder}/_conflicts"), quarantine)
 

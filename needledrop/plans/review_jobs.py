@@ -15,7 +15,7 @@ from ..operators.reviews import nested_reviews
 from ..operators.warehouse import TABLE_KEYS, artist_id_collisions, conform
 from ..session import scratch_path
 from ..sources import archive
-from .build import audit_rules_list, build_warehouse
+from .build import build_warehouse, signal_failures
 from .warehouse import ReviewWarehouse
 
 
@@ -131,8 +131,11 @@ def spot_check_reviews(spark: SparkSession, base: str) -> DataFrame:
     return quality.spot_check(_warehouse(spark, base).table("reviews"), archive.spot_checks(spark, base))
 
 
-def audit_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    """Audit report of a fresh build: one row per declared rule."""
+def audit_warehouse(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Audit report of a fresh build: one row per declared rule.
+
+    The report is written with the build.  Rules that do not pass are logged as an
+    error; with ``strict`` they raise AuditFailedError."""
     result = build_warehouse(
         spark,
         archive.snapshots(spark, base),
@@ -140,6 +143,7 @@ def audit_warehouse(spark: SparkSession, base: str) -> DataFrame:
         archive.audit_rules(spark, base),
         scratch_path(spark, "warehouse"),
     )
+    signal_failures(result.audit, strict)
     return result.audit
 
 

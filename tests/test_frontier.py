@@ -114,3 +114,29 @@ def test_history_merge_equals_one_pass(spark, scratch):
     update_history(spark, root, snaps(spark, rows[:4]))
     merged = update_history(spark, root, snaps(spark, rows[4:]))
     assert sorted(tuple(r) for r in merged.collect()) == one_pass
+
+
+def test_late_fetches_split_a_stored_version(spark, scratch):
+    from needledrop.plans.history import update_history
+
+    a, b = review_page(), review_page(abstract="Other.")
+    day = dt.datetime(2026, 9, 1)
+    fetches = [("/r/a/", day, a), ("/r/a/", day + dt.timedelta(days=2), a), ("/r/a/", day + dt.timedelta(days=1), b)]
+    for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0]):
+        root = f"{scratch}/{''.join(map(str, order))}"
+        for i in order:
+            history = update_history(spark, root, snaps(spark, [fetches[i]]))
+        assert [r["html"] for r in history.orderBy("version").collect()] == [a, b, a]
+
+
+def test_author_affinity_by_hand(spark):
+    from needledrop.operators.analytics import author_genre_affinity
+
+    tables = {
+        "reviews": spark.createDataFrame([("1",), ("2",), ("3",), ("4",)], "review_url string"),
+        "author_review_map": spark.createDataFrame([("1", "Ann"), ("2", "Ann"), ("3", "Bo")], "review_url string, author string"),
+        "genre_review_map": spark.createDataFrame([("1", "Jazz"), ("3", "Rock"), ("4", "Rock")], "review_url string, genre string"),
+    }
+    got = {(r["author"], r["genre"]): tuple(r)[2:] for r in author_genre_affinity(tables).collect()}
+    assert got == {("Ann", "Jazz"): (1, 0.5, 0.25, 2.0), ("Ann", "Rock"): (0, 0.0, 0.5, 0.0),
+                   ("Bo", "Jazz"): (0, 0.0, 0.25, 0.0), ("Bo", "Rock"): (1, 1.0, 0.5, 2.0)}

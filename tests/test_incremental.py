@@ -9,6 +9,8 @@ from needledrop.sources import warehouse_store as store
 
 from pagegen import card, review_page
 
+store_tables = ("reviews", "artists", "tombstones", "artist_review_map", "author_review_map", "genre_review_map",
+                "tombstone_label_map", "tombstone_release_year_map")
 T1, T2 = dt.datetime(2026, 9, 1), dt.datetime(2026, 11, 5)
 
 
@@ -47,7 +49,11 @@ def test_append_batch_inserts_new_reviews_and_reports_conflicts(spark, scratch):
     root = f"{scratch}/wh"
     build_warehouse(spark, first, no_overrides(spark), None, root)
     res = append_batch(spark, root, second, no_overrides(spark))
-    assert [r["key"] for r in res.conflicts.collect()] == ["/r/a/"]
+    conflicts = {(r["table_name"], r["key"]) for r in res.conflicts.collect()}
+    assert {k for t, k in conflicts if t == "reviews"} == {"/r/a/"}
+    assert ("tombstones", "/r/a/-0") in conflicts
+    assert {t for t, _ in conflicts} == set(store_tables)
+    assert not any("/r/b/" in k for _, k in conflicts)
     reviews = {r["review_url"] for r in store.read_set(spark, root, ["reviews"])["reviews"].collect()}
     assert reviews == {"/r/a/", "/r/b/"}
     assert len(res.segments) == 2
@@ -99,3 +105,14 @@ def test_rebuild_gives_identical_tables(spark, scratch):
     names = ("reviews", "artists", "tombstones", "artist_review_map", "author_review_map", "genre_review_map",
              "tombstone_label_map", "tombstone_release_year_map")
     assert tables(spark, a, names) == tables(spark, b, names)
+
+
+def test_repeated_keys_inside_a_batch_go_in_once(spark, scratch):
+    path = f"{scratch}/repeated"
+    spark.createDataFrame([("a", 1)], "k string, v int").write.parquet(path)
+    batch = spark.createDataFrame([("b", 2), ("b", 2), ("b", 3)], "k string, v int").coalesce(1)
+    with pytest.raises(KeyConflictError):
+        append_rows(spark, path, batch, ["k"], "raise")
+    assert spark.read.parquet(path).count() == 1
+    assert append_rows(spark, path, batch, ["k"], "warn").count() == 2
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {("a", 1), ("b", 2)}

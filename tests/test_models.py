@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from needledrop.operators import models
@@ -28,3 +30,24 @@ def test_reissue_scores_cover_every_unmarked_single_release(spark, data_dir):
     feats = models.reissue_features(wh.records)
     assert scores.count() == feats.where("label = 0").count()
     assert scores.where((F.col("reissue_score") < 0) | (F.col("reissue_score") > 1)).count() == 0
+
+
+def test_reissues_are_found_by_a_model_that_has_not_seen_them(spark):
+    """Made-up reviews: half of the reissues carry the badge."""
+    from needledrop.operators.reviews import records_from_snapshots
+
+    from pagegen import card, review_page
+
+    rows = []
+    for i in range(60):
+        reissue, badge = i % 2 == 0, i % 4 == 0
+        years = "• 1971/2020" if reissue else "• 2020"
+        one = card(f"T{i}", years=years, badge="Best new reissue" if badge else None)
+        rows.append((f"/r/{i}/", dt.datetime(2026, 9, 1), review_page(cards=[one])))
+    snapshots = spark.createDataFrame(rows, "url string, review_scrape_ts timestamp_ntz, html string")
+    overrides = spark.createDataFrame([], "title string, artist string, body string")
+    scores = models.score_unmarked_reissues(records_from_snapshots(snapshots, overrides)).collect()
+    missed = [r["reissue_score"] for r in scores if r["release_years"] == 2]
+    others = [r["reissue_score"] for r in scores if r["release_years"] == 1]
+    assert len(missed) == 15 and len(others) == 30
+    assert min(missed) > max(others)

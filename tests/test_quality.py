@@ -51,3 +51,17 @@ def test_spot_check(spark):
     assert got["/r/1/"]["missing_snippets"] == ["one"] and not got["/r/1/"]["passed"]
     assert got["/r/1x/"]["missing_snippets"] == ["a"] and not got["/r/1x/"]["found"]
     assert got["/r/2/"]["paragraphs_ok"] is False
+
+
+def test_failed_rules_are_signalled(spark, caplog):
+    import pytest
+
+    from needledrop.plans.build import AuditFailedError, signal_failures
+
+    t = spark.createDataFrame([("a", "x"), ("a", "y")], "k string, title string")
+    report = quality.audit({"t": t}, RULES[:2], spark)
+    signal_failures(report, strict=False)
+    assert "unique t.k (1)" in caplog.text
+    with pytest.raises(AuditFailedError, match="unique t.k"):
+        signal_failures(report, strict=True)
+    signal_failures(report.where("passed"), strict=True)
