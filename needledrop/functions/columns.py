@@ -30,9 +30,14 @@ def utrim(c) -> Column:
     return F.regexp_replace(col_(c), _TRIM_RE, "")
 
 
+def plain_characters(c) -> Column:
+    """Map NBSP to a space and curly quotes to ASCII quotes."""
+    return F.translate(col_(c), " ‘’“”", " ''\"\"")
+
+
 def plain_quotes(c) -> Column:
     """Trim, then map NBSP to a space and curly quotes to ASCII quotes."""
-    return F.translate(utrim(c), " ‘’“”", " ''\"\"")
+    return plain_characters(utrim(c))
 
 
 def word_count(c) -> Column:

@@ -296,3 +296,29 @@ def author_genre_affinity(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("share").alias("overall_share"),
         (reviews / F.col("all_reviews") / F.col("share")).alias("affinity"),
     )
+
+
+def artist_score_history(standard_flat: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each artist's standard reviews in order of publication, with the change in score.
+
+    Reviews are ordered within an artist's days, and the days are then strung
+    together, so no task holds all reviews of a popular artist."""
+    rows = credits.select("review_url", "artist_id").distinct().join(
+        standard_flat.select("review_url", "pub_date", "title", "score"), "review_url"
+    ).withColumn("day", F.to_date("pub_date"))
+    days = rows.groupBy("artist_id", "day").agg(
+        F.count("*").alias("n"), F.max_by("score", F.struct("pub_date", "review_url")).alias("last_score")
+    )
+    by_day = Window.partitionBy("artist_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "artist_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.lag("last_score").over(by_day).alias("score_before"),
+    )
+    in_day = Window.partitionBy("artist_id", "day").orderBy("pub_date", "review_url")
+    number = F.row_number().over(in_day)
+    previous = F.when(number == 1, F.col("score_before")).otherwise(F.lag("score").over(in_day))
+    return rows.join(days, ["artist_id", "day"]).select(
+        "artist_id", (F.col("before") + number).cast("int").alias("release_no"), "review_url", "pub_date", "title",
+        "score", previous.alias("previous_score"), (F.col("score") - previous).alias("change"),
+    )

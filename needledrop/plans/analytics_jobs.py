@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as A
+from ..operators import critics, mentions
 from .warehouse import ReviewWarehouse
 
 
@@ -81,3 +82,20 @@ def label_year_trends(spark: SparkSession, base: str) -> DataFrame:
 
 def author_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
     return A.author_genre_affinity(_wh(spark, base).tables)
+
+
+def artist_score_history(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return A.artist_score_history(wh.standard_reviews_flat, wh.table("artist_review_map"))
+
+
+def author_adjusted_scores(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return critics.author_adjusted_scores(
+        wh.standard_reviews_flat, wh.table("author_review_map"), wh.table("artist_review_map")
+    )
+
+
+def artist_mentions(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return mentions.artist_mentions(wh.table("reviews"), wh.table("artists"), wh.table("artist_review_map"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class BuildResult:
     segment: str
     warehouse: ReviewWarehouse
     audit: DataFrame | None
+    relations: dict[str, DataFrame]
 
 
 def audit_rules_list(rules: DataFrame) -> list[dict]:
@@ -73,7 +75,7 @@ def build_warehouse(
     written = ReviewWarehouse.from_tables(
         {name: store.read_table(spark, [folder], name, TABLE_SCHEMAS[name]) for name in TABLE_NAMES}
     )
-    report = None
+    report, relations = None, written.relations()
     if rules is not None:
         # Tables are read from the written files; the flat views, which several
         # rules scan, are materialised once.
@@ -85,7 +87,7 @@ def build_warehouse(
         }
         report = stage(quality.audit(relations, audit_rules_list(rules), spark))
         report.write.parquet(f"{folder}/_audit")
-    return BuildResult(out_root, folder, written, report)
+    return BuildResult(out_root, folder, written, report, relations)
 
 
 def source_stamps(records: DataFrame) -> DataFrame:
@@ -108,3 +110,19 @@ def signal_failures(report: DataFrame, strict: bool) -> None:
         if strict:
             raise AuditFailedError(message)
         logging.getLogger(__name__).error(message)
+
+
+def load_summary(result: BuildResult) -> DataFrame:
+    """Per table and view of an audited build: rows, declared rules and rules that do not pass.
+
+    Names that only the rules mention are listed too, without a row count."""
+    sizes = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count", F.lit(0).alias("rules"), F.lit(0).alias("failed"))
+        for name, df in result.relations.items()
+    ]
+    rules = result.audit.select(
+        "table_name", F.lit(None).cast("bigint").alias("row_count"), F.lit(1).alias("rules"), (~F.col("passed")).cast("int").alias("failed")
+    )
+    return reduce(DataFrame.unionByName, sizes, rules).groupBy("table_name").agg(
+        F.max("row_count").alias("row_count"), F.sum("rules").alias("rules"), F.sum("failed").alias("failed_rules")
+    ).withColumn("passed", F.col("failed_rules") == 0)

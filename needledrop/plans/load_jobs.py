@@ -1,7 +1,7 @@
-"""Jobs that change an existing warehouse, split at a fetch-time cut-off.
+"""Jobs that load stored pages, change an existing warehouse, or compare two.
 
-The archive's fetches before ``cutoff`` form the first load; the rest arrive
-later as an append, a merge, or a keyed insert.
+Where a job takes a ``cutoff``, the archive's fetches before it form the first load;
+the rest arrive later as an append, a merge, a keyed insert or a new build.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.warehouse import artists_table
+from ..operators.differences import build_differences
+from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS, artists_table
 from ..operators.reviews import records_from_snapshots
 from ..session import scratch_path
-from ..sources import archive
+from ..sources import archive, jsonio
 from ..sources import warehouse_store as store
-from .build import SOURCES, build_warehouse
+from .build import SOURCES, BuildResult, build_warehouse, load_summary, signal_failures
+from .crawl_jobs import ingest_snapshots
 from .incremental import append_batch, append_rows, merge_refetched
 
 CUTOFF = "2026-11-01 00:00:00"
@@ -71,3 +73,40 @@ def append_rows_on_conflict(spark: SparkSession, base: str, mode: str = "warn",
     target.write.parquet(path)
     append_rows(spark, path, batch, ["artist_id"], mode)
     return spark.read.parquet(path).select("artist_id", "name", "artist_url", "origin")
+
+
+def compare_stored_builds(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
+    """What differs between the warehouse sets published under two folders."""
+    return build_differences(*[store.read_set(spark, root, TABLE_NAMES, TABLE_SCHEMAS) for root in (old_root, new_root)])
+
+
+def compare_warehouse_builds(spark: SparkSession, base: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Build from the fetches before ``cutoff`` and from all fetches; list what the second build changes."""
+    first, _ = _split(spark, base, cutoff)
+    roots = []
+    for pages in (first, archive.snapshots(spark, base)):
+        roots.append(scratch_path(spark, "warehouse"))
+        build_warehouse(spark, pages, archive.body_overrides(spark, base), None, roots[-1])
+    return compare_stored_builds(spark, *roots)
+
+
+def build_from_stored(
+    spark: SparkSession, stored: str, overrides: DataFrame, rules: DataFrame | None, out_root: str, strict: bool = False
+) -> BuildResult:
+    """Build the warehouse from a folder of stored snapshot files, or from one named file."""
+    pages = jsonio.read_snapshots(spark, stored).withColumnRenamed("review_scrape_ts_utc", "review_scrape_ts")
+    return build_warehouse(spark, pages.drop("source_file"), overrides, rules, out_root, strict)
+
+
+def load_stored_snapshots(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Store the crawl's current pages, build and audit the warehouse from the files, and sum up each table.
+
+    Rules that do not pass are logged as an error; with ``strict`` they raise AuditFailedError."""
+    crawl = scratch_path(spark, "crawl")
+    ingest_snapshots(spark, base, crawl)
+    result = build_from_stored(
+        spark, f"{crawl}/snapshots", archive.body_overrides(spark, base), archive.audit_rules(spark, base),
+        scratch_path(spark, "warehouse"),
+    )
+    signal_failures(result.audit, strict)
+    return load_summary(result)
