@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,11 +31,17 @@ CLASSES = 32
 CLASS_WORDS = 32
 HIDDEN = 16
 STEPS = 16
-LANES = 512
+LANES = 320
+#: Training updates the weights after every window, so it takes fewer lanes, and long texts in pieces of this many words.
+TRAINING_LANES, PIECE = 128, 400
 RATE = 0.08
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 COMMON_WORDS = 200_000
 
+#: Rows per matrix product: numpy multiplies small blocks on the calling thread, where large ones would start
+#: threads that compete with the other tasks of the executor.
+BLOCK = 512
+
 END, RARE = b"", (CLASSES - 1) * CLASS_WORDS
 
 
@@ -48,6 +54,20 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """rows @ matrix, in blocks of rows."""
+    whole = len(rows) // BLOCK * BLOCK
+    blocks = rows[:whole].reshape(-1, BLOCK, rows.shape[1]) @ matrix
+    return np.concatenate([blocks.reshape(whole, matrix.shape[1]), rows[whole:] @ matrix])
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """left.T @ right, in blocks of rows."""
+    whole = len(left) // BLOCK * BLOCK
+    blocks = [a[:whole].reshape(-1, BLOCK, a.shape[1]) for a in (left, right)]
+    return (blocks[0].swapaxes(1, 2) @ blocks[1]).sum(0) + left[whole:].T @ right[whole:]
+
+
 class GatedNetwork:
     """One gated recurrent layer; weights by name in `w`."""
 
@@ -85,25 +105,26 @@ class GatedNetwork:
         """Natural log probability of each target word; with `slopes`, also gradients, and those of the states."""
         classes, words = np.divmod(targets, CLASS_WORDS)
         row = np.arange(len(targets))
-        by_class = _log_softmax(states @ self.w["class"] + self.w["class_bias"])
+        by_class = _log_softmax(_product(states, self.w["class"]) + self.w["class_bias"])
         found, back = by_class[row, classes], None
         if slopes is not None:
             error = -np.exp(by_class)
             error[row, classes] += 1
-            slopes["class"], slopes["class_bias"] = states.T @ error, error.sum(0)
+            slopes["class"], slopes["class_bias"] = _summed_product(states, error), error.sum(0)
             slopes["word"], slopes["word_bias"] = np.zeros_like(self.w["word"]), np.zeros_like(self.w["word_bias"])
-            back = error @ self.w["class"].T
+            back = _product(error, self.w["class"].T)
         order = np.argsort(classes, kind="stable")
         edges = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges[:-1])).tolist():
             here = order[edges[c] : edges[c + 1]]
-            in_class = _log_softmax(states[here] @ self.w["word"][c] + self.w["word_bias"][c])
+            own = states[here]
+            in_class = _log_softmax(_product(own, self.w["word"][c]) + self.w["word_bias"][c])
             found[here] += in_class[np.arange(len(here)), words[here]]
             if slopes is not None:
                 error = -np.exp(in_class)
                 error[np.arange(len(here)), words[here]] += 1
-                slopes["word"][c], slopes["word_bias"][c] = states[here].T @ error, error.sum(0)
-                back[here] += error @ self.w["word"][c].T
+                slopes["word"][c], slopes["word_bias"][c] = _summed_product(own, error), error.sum(0)
+                back[here] += _product(error, self.w["word"][c].T)
         return found, back
 
     def slopes(self, words, starts, targets, valid, state) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -131,7 +152,8 @@ class GatedNetwork:
 
     def train(self, texts: list[np.ndarray], squares: dict[str, np.ndarray]) -> None:
         """One pass over the texts with rates that shrink for weights that have moved much."""
-        targets, words, starts, valid, _ = lanes(texts)
+        pieces = [text[at : at + PIECE] for text in texts for at in range(0, len(text), PIECE)]
+        targets, words, starts, valid, _ = lanes(pieces, TRAINING_LANES)
         state = np.zeros((targets.shape[1], HIDDEN), "f4")
         for at in range(0, len(targets), STEPS):
             part = slice(at, at + STEPS), slice(0, int(valid[at].sum()))
@@ -156,13 +178,13 @@ class GatedNetwork:
         return total
 
 
-def lanes(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+def lanes(texts: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray, ...]:
     """Texts laid end to end in parallel lanes: targets, inputs, starts, whether a place is used, and by which text.
 
     Longer lanes come first, so those still in use are always the first ones.
     """
     sizes = [len(t) for t in texts]
-    width = max(1, min(LANES, len(texts), 4 * sum(sizes) // max(sizes)))
+    width = max(1, min(most, len(texts), 4 * sum(sizes) // max(sizes)))
     filled, places = [(0, lane) for lane in range(width)], []
     for text in np.argsort(-np.array(sizes), kind="stable").tolist():
         used, lane = heapq.heappop(filled)
@@ -186,12 +208,14 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*space_words(text), END]
 
 
-def _parts(texts: pd.Series, most: int = 1_000_000) -> Iterator[list[list[bytes]]]:
-    """Consecutive tokenized texts, in parts of about `most` words."""
+def _parts(texts: Iterable[tuple], most: int = 2_000_000) -> Iterator[list[tuple]]:
+    """Consecutive texts in parts of about `most` words; each text is a tuple that starts with its word slots.
+
+    The longest text sets the number of steps, so large parts keep more lanes busy."""
     part, size = [], 0
     for text in texts:
-        part.append(tokens_of(text))
-        size += len(part[-1])
+        part.append(text)
+        size += len(text[0])
         if size >= most:
             yield part
             part, size = [], 0
@@ -225,6 +249,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
+def slots_of(words: list[bytes], slots: dict[bytes, int]) -> np.ndarray:
+    return np.array([slots.get(w, RARE) for w in words], np.int32)
+
+
 def train_network(texts: DataFrame, slots: dict[bytes, int], frequency: np.ndarray) -> GatedNetwork:
     """The average of networks that each task trains on its own texts."""
     network = GatedNetwork.fresh(frequency)
@@ -235,10 +263,9 @@ def train_network(texts: DataFrame, slots: dict[bytes, int], frequency: np.ndarr
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, words = GatedNetwork({k: v.copy() for k, v in start.items()}), 0
             squares = {k: np.full_like(v, 1e-6) for k, v in start.items()}
-            for batch in batches:
-                for tokenized in _parts(batch["text"]):
-                    own.train([np.array([slots.get(w, RARE) for w in text]) for text in tokenized], squares)
-                    words += sum(map(len, tokenized))
+            for part in _parts((slots_of(tokens_of(text), slots),) for batch in batches for text in batch["text"]):
+                own.train([ids for ids, in part], squares)
+                words += sum(len(ids) for ids, in part)
             if words:
                 flat = np.concatenate([own.w[k].ravel() for k in sorted(own.w)]) * np.float64(words)
                 pieces = np.array_split(flat, 64)
@@ -282,26 +309,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     # Smoothed counts of all words outside the network's vocabulary, and one for all unseen ones.
     rare_all = math.log10(frequency[RARE] + max(0, distinct - len(ranked)) + 1)
 
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, learn, text in zip(batch["doc_id"], batch["learn"], batch["text"]):
+                words = tokens_of(text)
+                ids, seen = slots_of(words, slots), [known.get(w, 0) for w in words]
+                logs, rare = np.log10(np.array(seen, float) + 1), ids == RARE
+                unsure = [word_hash(w) for w, n in zip(words, seen) if not n]
+                yield (ids, doc_id, learn, len(words), len(words) - len(unsure), float(logs.sum()) - len(words) * base_all,
+                       float(logs[rare].sum()) - int(rare.sum()) * rare_all, unsure)
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            at = 0
-            for part in _parts(batch["text"]):
-                ids = [np.array([slots.get(w, RARE) for w in text]) for text in part]
-                chances, rows = network.score(ids) / math.log(10), []
-                for text, own, chance in zip(part, ids, chances.tolist()):
-                    seen = [known.get(w, 0) for w in text]
-                    logs = np.log10(np.array(seen, float) + 1)
-                    unsure = [word_hash(w) for w, n in zip(text, seen) if not n]
-                    rare = own == RARE
-                    rows.append((number, len(text), len(text) - len(unsure), float(logs.sum()) - len(text) * base_all,
-                                 chance + float(logs[rare].sum()) - int(rare.sum()) * rare_all, unsure))
-                    number += 1
-                frame = pd.DataFrame(rows, columns=["number", "n_tokens", "n_known", "base_score", "score", "unsure"])
-                frame.insert(0, "learn", batch["learn"].iloc[at : at + len(part)].to_numpy())
-                frame.insert(0, "doc_id", batch["doc_id"].iloc[at : at + len(part)].to_numpy())
-                at += len(part)
-                yield frame
+        names = ["ids", "doc_id", "learn", "n_tokens", "n_known", "base_score", "score", "unsure"]
+        for part in _parts(read(batches)):
+            frame = pd.DataFrame(part, columns=names)
+            frame["score"] += network.score(frame.pop("ids").tolist()) / math.log(10)
+            frame.insert(2, "number", range(number, number + len(part)))
+            number += len(part)
+            yield frame
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = saved(
