@@ -28,8 +28,13 @@ STEPS = 4
 MIN_CELL = 200
 #: Squared distance; for four normal values about one in 100 million lies beyond it.
 CUTOFF = 43.0
-#: Smallest standard deviation of each value, so that a value which nearly all texts share can't make the covariance singular.
-FLOORS = {"v_length": 0.08, "v_symbols": 0.06, "v_lines": 0.12, "v_repeats": 0.12}
+#: Added to the number of lines, and ten times to that of words, under the repeated shares: one repeated line of five says little.
+#: A square root of hits / (tries + n) then has a sampling error of at most 1 / (4 sqrt(n)) for texts of every size;
+#: words repeat about ten at a time, hence the factor.
+UNITS, UNIT_WORDS = 9, 10
+#: Smallest standard deviation of each value: its sampling error in the shortest texts that pass the limits.
+#: Fifty words vary by about half of their mean length, 0.55 / sqrt(50), and have at least 150 characters, 1 / (2 sqrt(150)).
+FLOORS = {"v_length": 0.08, "v_symbols": 0.04, "v_lines": 1 / 12, "v_repeats": 1 / 12}
 VALUES = tuple(FLOORS)
 #: A covariance of the closest three quarters is too small by this factor if four values are normal.
 CORRECTION = 1.6
@@ -96,14 +101,14 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
 
 def _vector() -> dict[str, Column]:
-    def share(part: str, whole: str) -> Column:
-        return F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+    def share(part: str, whole: str, more: int = 0) -> Column:
+        return F.sqrt(F.col(part) / F.greatest(F.col(whole) + more, F.lit(1)))
 
     return {
         "v_length": F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)),
         "v_symbols": share("n_symbols", "word_chars"),
-        "v_lines": share("n_dup_lines", "n_lines"),
-        "v_repeats": share("n_repeat_words", "n_words"),
+        "v_lines": share("n_dup_lines", "n_lines", UNITS),
+        "v_repeats": share("n_repeat_words", "n_words", UNITS * UNIT_WORDS),
     }
 
 

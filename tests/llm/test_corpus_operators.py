@@ -63,6 +63,21 @@ def test_outlier_is_rejected_and_ordinary_texts_stay(spark):
     assert kept == set(range(300))
 
 
+def test_moderate_junk_is_rejected(spark):
+    # Texts made up for the test: one cut up by bars (a tenth of its characters), one with 45% repeated words.
+    rng = random.Random(9)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(n)]
+
+    rows = [(i, " ".join(words(90)), "en", "s") for i in range(300)]
+    barred, phrase = words(200), words(90)
+    rows.append((300, " ".join(w + "|" * (i % 5 < 3) for i, w in enumerate(barred)), "en", "s"))
+    rows.append((301, " ".join([*phrase, *words(220), *phrase]), "en", "s"))
+    kept = {r.doc_id for r in quality.drop_low_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert kept == set(range(300))
+
+
 def test_near_duplicate_groups(docs, no_docs):
     rows = simhash.near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
