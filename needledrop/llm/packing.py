@@ -11,6 +11,7 @@ is short.  Document frequencies are those of the whole corpus.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,10 +40,12 @@ PIECES = "doc_id {}, start bigint, length bigint, ids binary, doc_tokens bigint,
 
 @lru_cache(maxsize=2)
 def encoding(ranks_file: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of token bytes and ranks, without special tokens."""
+    """Byte-level BPE from a file of token bytes and ranks, with the added tokens of the JSON file beside it."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def vocabulary_file() -> str:
@@ -59,7 +62,7 @@ def _tokenized(docs: DataFrame, ranks_file: str, window: int) -> DataFrame:
                 part = batch.iloc[at : at + 500]
                 rows = []
                 for text in part["text"]:
-                    ids = np.array([*codec.encode_ordinary(text or ""), END], "<u4")
+                    ids = np.array([*codec.encode(text or "", allowed_special="all"), END], "<u4")
                     cut = len(ids) // window * window
                     rows.append((number, len(ids), ids[:cut].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes(),
                                  ids[cut:].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes()))

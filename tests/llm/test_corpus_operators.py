@@ -19,7 +19,8 @@ def texts():
     rng = random.Random(4)
     words = [f"w{i}" for i in range(60)] + ["the", "of", "é", "ÄB"]
     found = [" ".join(rng.choices(words, k=rng.choice([1, 5, 60, 300]))) for _ in range(60)]
-    found += [found[3], found[3] + " more", "", None, " \n\t ", "x" * 5000, "a b " * 400, "line one\nline one\nline"]
+    found += [found[3], found[3] + " more", "", None, " \n\t ", "x" * 5000, "a b " * 400, "line one\nline one\nline",
+              "The mark <|endoftext|> ends a text."]
     return found
 
 
@@ -151,7 +152,6 @@ def test_cut_spans():
 
 def test_packing_round_trip(docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, packing.vocabulary_file(), window=64).toPandas()
     expected = sorted(tuple([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]) for r in docs.collect())
     # Rows that repeat a key are told apart by their text, so compare the ids that each key has in all.
