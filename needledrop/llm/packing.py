@@ -1,8 +1,11 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
 A document longer than the window first gives whole windows of its own.  What is
-left of every document goes to one of many shards of bounded size.  Each shard
-holds an inverted index with BM25 weights over token ids; a seed document asks it
+left of every document goes to one of many shards of bounded size, by content:
+documents are sorted by a few of their telling ids, drawn so that two documents
+draw the same ones the more often, the more of their BM25 weight they share, and
+neighbours in that order form a shard.  Close documents thus mostly meet, however
+many shards there are; distant ones may not.  Each shard holds an inverted index with BM25 weights over token ids; a seed document asks it
 for its closest unused neighbours, which fill the window greedily.  The last one
 is cut to fit and its rest stays available, so only the last sequence of a shard
 is short.  Document frequencies are those of the whole corpus.
@@ -28,6 +31,8 @@ from .common import saved, table
 WINDOW = 1024
 END = 0
 SHARD_ROWS = 2000
+#: Tasks that pack; each takes its shards one after the other.
+MOST_PARTS = 10_000
 #: Room for fewer ids than this stays empty rather than taking a sliver of a document.
 MIN_PIECE = 8
 K1, B = 1.2, 0.75
@@ -113,6 +118,40 @@ def _document_frequencies(rests: DataFrame, vocabulary: int, width: int) -> np.n
     return result
 
 
+def content_key(document: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> int:
+    """The first three ids of a document by its draws, which are smaller for ids of more BM25 weight, as one number."""
+    ids, often = np.unique(document, return_counts=True)
+    weight = np.maximum(weights[ids] * often / (often + K1), 1e-9)
+    first = ids[np.argsort(draws[ids] / weight**2, kind="stable")[:3]].tolist()
+    return sum(i << shift for i, shift in zip(first, (42, 21, 0)))
+
+
+def _with_keys(rests: DataFrame, weights: np.ndarray, width: int) -> DataFrame:
+    draws = np.random.default_rng(1).exponential(size=len(weights))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(key=[content_key(np.frombuffer(r, f"<u{width}"), weights, draws) for r in batch["rest"]])
+
+    kind = rests.schema["doc_id"].dataType.simpleString()
+    return rests.mapInPandas(add, f"doc_id {kind}, number bigint, doc_tokens bigint, rest binary, key bigint")
+
+
+def _shards(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Consecutive rows in frames of `rows`; the last ones have between half and one and a half times as many, if there are enough."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        while len(waiting) >= 2 * rows:
+            yield waiting.iloc[:rows].reset_index(drop=True)
+            waiting = waiting.iloc[rows:].reset_index(drop=True)
+    if waiting is not None and len(waiting):
+        cut = len(waiting) // 2 if 2 * len(waiting) > 3 * rows else len(waiting)
+        yield waiting.iloc[:cut].reset_index(drop=True)
+        if cut < len(waiting):
+            yield waiting.iloc[cut:].reset_index(drop=True)
+
+
 class ShardIndex:
     """Inverted index: for each id, the documents that hold it and its BM25 weight there."""
 
@@ -168,7 +207,7 @@ def fill_windows(documents: list[np.ndarray], weights: np.ndarray, window: int)
     return pieces
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Pieces of all `docs` (doc_id, text) in sequences of at most `window` ids.
 
     Columns: doc_id, start (ids of the document before the piece), length, ids
@@ -182,29 +221,33 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> Da
     rests = tokens.where("length(rest) > 0").select("doc_id", "number", "doc_tokens", "rest")
     frequency, total = _document_frequencies(rests, vocabulary, width), rests.count()
     weights = np.log(1 + (total - frequency + 0.5) / (frequency + 0.5))
-    shards = max(1, round(total / SHARD_ROWS))
-
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("number", ignore_index=True)
-        rests = [np.frombuffer(r, f"<u{width}") for r in group["rest"]]
-        pieces = pd.DataFrame(fill_windows(rests, weights, window), columns=["row", "begin", "length", "sequence", "offset"])
-        whole = group["doc_tokens"].to_numpy()[pieces.row]
-        ids = [rests[r][b : b + n].astype("<u4").tobytes() for r, b, n in zip(pieces.row, pieces.begin, pieces.length)]
-        skipped = whole // window * window
-        return pd.DataFrame(
-            {
-                "doc_id": group["doc_id"].to_numpy()[pieces.row],
-                "start": skipped + pieces.begin,
-                "length": pieces.length,
-                "ids": ids,
-                "doc_tokens": whole,
-                "sequence_id": 2 * ((int(key[0]) << 40) + pieces.sequence) + 1,
-                "offset": pieces.offset,
-            }
-        )
+    # An id that only one document has leads to no neighbour.
+    keyed = saved(_with_keys(rests, np.where(frequency > 1, weights, 0), width), "keyed-rests")
+    parts = min(MOST_PARTS, max(1, round(total / shard_rows)))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequences = TaskContext.get().partitionId() << 40
+        for group in _shards(batches, shard_rows):
+            rests = [np.frombuffer(r, f"<u{width}") for r in group["rest"]]
+            pieces = pd.DataFrame(fill_windows(rests, weights, window), columns=["row", "begin", "length", "sequence", "offset"])
+            whole = group["doc_tokens"].to_numpy()[pieces.row]
+            yield pd.DataFrame(
+                {
+                    "doc_id": group["doc_id"].to_numpy()[pieces.row],
+                    "start": whole // window * window + pieces.begin,
+                    "length": pieces.length,
+                    "ids": [rests[r][b : b + n].astype("<u4").tobytes() for r, b, n in zip(pieces.row, pieces.begin, pieces.length)],
+                    "doc_tokens": whole,
+                    "sequence_id": 2 * (sequences + pieces.sequence) + 1,
+                    "offset": pieces.offset,
+                }
+            )
+            sequences += int(pieces.sequence.max()) + 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shared = rests.groupBy(F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard")).applyInPandas(pack, PIECES.format(kind))
+    # The number splits documents with equal keys, such as copies, among several tasks.
+    sorted_rests = keyed.repartitionByRange(parts, "key", "number").sortWithinPartitions("key", "number")
+    shared = sorted_rests.select("doc_id", "doc_tokens", "rest").mapInPandas(pack, PIECES.format(kind))
     return _whole_windows(tokens, window, width).unionByName(shared)
 
 

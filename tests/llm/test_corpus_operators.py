@@ -167,6 +167,18 @@ def test_packing_round_trip(docs, no_docs):
     assert packing.pack_documents(no_docs, packing.vocabulary_file()).count() == 0
 
 
+def test_close_documents_meet_among_many_shards(spark):
+    codec, rng = packing.encoding(packing.vocabulary_file()), random.Random(5)
+    words = [w for i in range(20_000, 40_000) if (w := codec.decode([i]))[0] == " " and w[1:].isalpha() and w.isascii()]
+    rows = []
+    for pair in range(200):
+        shared = rng.sample(words, 60)
+        rows += [(2 * pair + i, "".join([*shared, *rng.sample(words, 15)])) for i in (0, 1)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), packing.vocabulary_file(), shard_rows=20)
+    held = pieces.toPandas().groupby("doc_id")["sequence_id"].agg(set)
+    assert sum(bool(held[2 * pair] & held[2 * pair + 1]) for pair in range(200)) > 120
+
+
 def test_toxicity_reads_clauses(spark, docs, no_docs):
     # Sentences made up for the test.
     grammar, lexicon = toxicity.compose(toxicity.TRANSDUCERS), toxicity.Lexicon(set(), set())
