@@ -2,8 +2,8 @@
 
 Lines that start with ">" are quotations, one level per sign.  Quoted and own text is
 cut into sentences, which survive new line breaks, and compared by the hash of their
-words.  A quoted sentence points to the first message that wrote it; the message that
-most quoted text points to is the one replied to.  Replies then form conversations,
+words.  A quoted sentence points to the latest earlier message that has it one level
+higher up; of these messages, the one that wrote most of the quoted text is replied to.  Replies then form conversations,
 whose messages carry their own words only.
 """
 
@@ -14,12 +14,15 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .common import alnum_words, saved
 
+#: Ranges of message ids in which a sentence is searched.
+RANGES = 1000
+
 _MARKS = re.compile(r"(?:>[ \t]?)+")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
@@ -50,11 +53,35 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, int]]:
                 yield level, xxhash.xxh64_intdigest(joined) - (1 << 63), len(joined)
 
 
+def _latest_holders(found: DataFrame) -> DataFrame:
+    """(message_id, parent_id): for each quoted sentence the latest earlier message that wrote it, or quoted it one level less deep.
+
+    Each sentence is searched in ranges of ids, and the latest message of each range is handed
+    on to the later ones, so a sentence that everybody writes is spread over many tasks.
+    """
+    low, high = found.agg(F.min("message_id"), F.max("message_id")).first()
+    width = ((high or 0) - (low or 0)) // RANGES + 1
+    holders = found.select("hash", F.col("level").alias("depth"), "message_id", F.lit(False).alias("asks"))
+    above = found.where("level > 0").select("hash", (F.col("level") - 1).alias("depth"), "message_id", F.lit(True).alias("asks"))
+    writers = found.where("level > 1").select("hash", F.lit(0).alias("depth"), "message_id", F.lit(True).alias("asks"))
+    held = F.when(~F.col("asks"), F.col("message_id"))
+    events = holders.unionByName(above).unionByName(writers).withColumn("part", F.floor((F.col("message_id") - (low or 0)) / width))
+    inside = Window.partitionBy("hash", "depth", "part").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy("hash", "depth").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy("hash", "depth", "part").agg(F.max(held).alias("latest")).select(
+        "hash", "depth", "part", F.max("latest").over(parts).alias("before"))
+    return (
+        events.withColumn("near", F.max(held).over(inside)).where("asks").join(earlier, ["hash", "depth", "part"])
+        .select("message_id", F.coalesce("near", "before").alias("parent_id")).where("parent_id IS NOT NULL").distinct()
+    )
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, quoted_chars) for every message of `messages` (message_id, text) that quotes an earlier one.
 
     Ids grow with time.  Direct quotations decide; deeper levels count only if no direct
-    one is found.  Of equal candidates the latest message is replied to.
+    one is found.  Of equal candidates the one that quoted more of the deeper levels
+    itself is replied to, and then the latest.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,16 +89,24 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             rows = [(i, *s) for i, text in zip(batch["message_id"], batch["text"]) for s in sentences(text)]
             yield pd.DataFrame(rows, columns=["message_id", "level", "hash", "chars"])
 
-    found = saved(
+    read_once = saved(
         messages.where("message_id IS NOT NULL").select("message_id", "text")
         .mapInPandas(read, "message_id bigint, level int, hash bigint, chars int"), "sentences")
-    # One row per sentence, however many messages repeat it.
-    first = found.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"))
-    votes = (
-        found.where("level > 0").join(first, "hash").where("parent_id < message_id")
-        .groupBy("message_id", "level", "parent_id").agg(F.sum("chars").alias("quoted_chars"))
+    found = read_once.groupBy("message_id", "level", "hash").agg(F.sum("chars").alias("chars"))
+    theirs = found.select(F.col("message_id").alias("parent_id"), F.col("level").alias("depth"), "hash")
+    shared = (
+        _latest_holders(found).join(found.where("level > 0"), "message_id").join(theirs, ["parent_id", "hash"])
+        .where("depth = 0 OR depth = level - 1")
     )
-    best = F.max(F.struct(-F.col("level"), F.col("quoted_chars"), F.col("parent_id"))).alias("best")
+    wrote = F.col("depth") == 0
+    levels = shared.groupBy("message_id", "parent_id", "level").agg(
+        F.sum(F.when(wrote, F.col("chars"))).alias("quoted_chars"), F.sum(F.when(~wrote, F.col("chars"))).alias("context"))
+    # The least deep level that the candidate wrote, and what it quoted itself.
+    votes = levels.groupBy("message_id", "parent_id").agg(
+        F.max(F.when(F.col("quoted_chars").isNotNull(), F.struct((-F.col("level")).alias("height"), "quoted_chars"))).alias("own"),
+        F.coalesce(F.sum("context"), F.lit(0)).alias("context"),
+    ).where("own IS NOT NULL")
+    best = F.max(F.struct("own.height", "own.quoted_chars", "context", "parent_id")).alias("best")
     return votes.groupBy("message_id").agg(best).select("message_id", "best.parent_id", "best.quoted_chars")
 
 

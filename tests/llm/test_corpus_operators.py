@@ -286,3 +286,11 @@ def test_conversations_from_quotations(spark):
     found = {r.message_id: r for r in quotations.build_conversations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
     assert [(found[i].conversation_id, found[i].parent_id) for i in range(1, 6)] == [(1, None), (1, 1), (1, 2), (4, None), (5, None)]
     assert found[3].text == "Good, see you." and len(found) == len(rows)
+
+
+def test_reply_to_a_repeated_sentence_stays_in_its_conversation(spark):
+    # Messages made up for the test.
+    rows = [(1, "Is the bus late?"), (2, "> Is the bus late?\nThank you."), (3, "Where is the key?"),
+            (4, "> Where is the key?\nThank you."), (5, "> Thank you.\nWelcome."), (6, ">> Is the bus late?\n> Thank you.\nNo problem.")]
+    links = quotations.link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.parent_id for r in links} == {2: 1, 4: 3, 5: 4, 6: 2}
