@@ -1,18 +1,22 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
 Every word of a text opens one window of `LONGEST` words, padded where its piece of text ends.
-Only these windows are counted; a ROLLUP over their columns sums the counts of all shorter
+Only these windows are counted; a ROLLUP over their leading words sums the counts of all shorter
 phrases, as each occurrence of a phrase is the beginning of exactly one window.
 
-A part of a frequent phrase is at least as frequent, so everything below `LEAST` is dropped
-right after counting and the joins that follow see only frequent phrases.
+Windows are counted once per batch of texts, then per language.  A part of a frequent phrase is at
+least as frequent, so everything below `LEAST` is dropped right after counting and the joins that
+follow see only frequent phrases.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import saved, table
@@ -22,21 +26,58 @@ LEAST = 10
 #: A phrase goes if a longer one that holds it has at least this share of its occurrences, in percent.
 ABSORBED = 50
 PER_LANG = 2000
+#: Bytes of text that are counted at a time.
+BATCH_BYTES = 8_000_000
 #: Ends a piece: no phrase reaches over it.
-BREAKS = r"[.,;:!?\x0A-\x0D]"
+BREAKS = b".,;:!?\n\x0b\x0c\r"
+#: Lower-cases A-Z, turns breaks into line feeds and tabs into spaces.
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else 10 if b in BREAKS else 32 if b == 9 else b for b in range(256))
 
 
-def windows(text: Column, size: int = LONGEST) -> Column:
-    """One struct w1, w2, ... per word of `text`, A-Z lower-cased; '' stands beyond the end of a piece."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+def count_windows(text: bytes, size: int = LONGEST) -> tuple[pa.Array, np.ndarray]:
+    """Distinct windows of `size` words, joined by spaces and in order, and how often each occurs.
 
-    def of_piece(piece: Column) -> Column:
-        words = F.filter(F.split(piece, r"[ \t]+"), lambda w: w != "")
-        following = F.concat(words, F.array_repeat(F.lit(""), size - 1))
-        shifted = [F.slice(following, i + 1, F.size(words)).alias(f"w{i + 1}") for i in range(size)]
-        return F.arrays_zip(*shifted)
-
-    return F.flatten(F.transform(F.split(lowered, BREAKS), of_piece))
+    There is one window per word; beyond the end of a piece its words are empty.
+    """
+    stop, nothing = pa.scalar(b"\n", pa.binary()), pa.scalar(b"", pa.binary())
+    tokens = [w for w in text.translate(PLAIN).replace(b"\n", b" \n ").split(b" ") if w]
+    coded = pa.array([*tokens, b"\n"], pa.binary()).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    names = coded.dictionary.take(order)
+    codes = np.argsort(order.to_numpy())[coded.indices.to_numpy()]
+    end = pc.index(names, stop).as_py()
+    columns = [codes]
+    for place in range(1, size):
+        shifted = np.append(codes[place:], np.full(place, end))
+        columns.append(np.where(columns[-1] == end, end, shifted))
+    columns = [column[codes != end] for column in columns]
+    key = columns[0]
+    for column in columns[1:]:
+        # Renumbered after each column, keys stay below the number of words.
+        _, first, key, counts = np.unique(key * len(names) + column, return_index=True, return_inverse=True, return_counts=True)
+    names = pc.if_else(pc.equal(names, stop), nothing, names)
+    parts = [names.take(pa.array(column[first])) for column in columns]
+    return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())), counts
+
+
+def _batch_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    texts: dict[str, list[bytes]] = {}
+    held = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, own in texts.items():
+            windows, counts = count_windows(b"\n".join(own), size)
+            langs = pa.array([lang]).take(pa.array(np.zeros(len(windows), np.int64)))
+            yield pa.RecordBatch.from_arrays([langs, windows.cast(pa.string()), pa.array(counts)], ["lang", "words", "n"])
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            texts.setdefault(lang, []).append(text)
+            held += len(text)
+            if held >= BATCH_BYTES:
+                yield from counted()
+                texts, held = {}, 0
+    yield from counted()
 
 
 def phrase_counts(docs: DataFrame, size: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -45,18 +86,23 @@ def phrase_counts(docs: DataFrame, size: int = LONGEST, least: int = LEAST) -> D
     n_words is the phrase's length; the row with n_words = 0 counts all words of the language, however few.
     A null lang counts as `und`.
     """
+    texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    counted = texts.mapInArrow(lambda batches: _batch_counts(batches, size), "lang string, words string, n bigint")
+    # Batches are counted already, so rows are dealt out as they come: in order, which packs well.
+    longest = counted.repartition("lang", "words").groupBy("lang", "words").agg(F.sum("n").alias("n"))
     columns = [f"w{i + 1}" for i in range(size)]
-    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(windows(F.col("text"), size)).alias("w"))
-    longest = rows.select("lang", "w.*").groupBy("lang", *columns).agg(F.count("*").alias("n"))
-    rolled = longest.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    # The rollup leaves out columns from the right: of size + 1 bits, the lowest ones are set.
-    length = F.lit(size) - F.bit_count("left_out")
-    last = F.element_at(F.array(F.lit("-"), *columns), (length + 1).cast("int"))
-    return (
-        rolled.withColumn("n_words", length)
-        # A padded window is the end of a piece, counted already as the shorter phrase.
-        .where((F.col("n_words") >= 0) & (last != "") & ((F.col("n") >= least) | (F.col("n_words") == 0)))
-        .select("lang", "n_words", F.concat_ws(" ", *columns).alias("phrase"), "n")
+    longest = longest.select("lang", "n", *(F.split("words", " ")[i].alias(name) for i, name in enumerate(columns)))
+    whole = longest.where((F.col(columns[-1]) != "") & (F.col("n") >= least))
+    leading = columns[:-1]
+    rolled = longest.rollup("lang", *leading).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    # The rollup leaves out columns from the right: of `size` bits, the lowest ones are set.
+    length = (F.lit(size - 1) - F.bit_count("left_out")).alias("n_words")
+    shorter = rolled.select("lang", length, F.array(*leading).alias("w"), "n").where(
+        # A padded window repeats the count of the phrase without the padding.
+        "n_words = 0 OR (n_words > 0 AND element_at(w, n_words) != '' AND n >= %d)" % least
+    )
+    return whole.select("lang", F.lit(size).alias("n_words"), F.concat_ws(" ", *columns).alias("phrase"), "n").unionByName(
+        shorter.select("lang", "n_words", F.array_join("w", " ").alias("phrase"), "n")
     )
 
 
