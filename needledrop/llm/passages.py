@@ -65,8 +65,13 @@ def window_marks(words: list[bytes], length: int, gram: int = GRAM) -> np.ndarra
     """The mark of every window of `length` words."""
     if len(words) < length:
         return np.empty(0, np.int64)
-    runs = run_hashes(words, min(gram, length))
-    return np.lib.stride_tricks.sliding_window_view(runs, length - min(gram, length) + 1).min(axis=1).view(np.int64)
+    gram = min(gram, length)
+    least, width, wanted = run_hashes(words, gram), 1, length - gram + 1
+    while width < wanted:
+        # The least of two overlapping stretches; they grow to the wanted width.
+        step = min(width, wanted - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least.view(np.int64)
 
 
 def _runs(chosen: np.ndarray) -> np.ndarray:
@@ -173,17 +178,20 @@ def _spans_found(stretches: DataFrame, length: int) -> DataFrame:
     )
 
     def search(texts: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        rows, runs = [], []
+        rows: dict[tuple[bytes, ...], list[tuple[int, int]]] = {}
         for at, (words, places) in enumerate(zip(map(_words, asking["words"]), asking["places"])):
             chosen = np.zeros(len(words), bool)
             chosen[places] = True
             for a, b in _runs(chosen).tolist():
-                rows.append((at, a))
-                runs.append(words[a : b + length - 1])
-        if not runs:
+                # Documents that ask for the same words share one search.
+                rows.setdefault(tuple(words[a : b + length - 1]), []).append((at, a))
+        if not rows:
             return pd.DataFrame(columns=["doc_id", "digest", "spans"], dtype=object)
-        lanes, starts, ends = Shard(map(_words, texts["source_words"])).matches(runs, length)
-        row, offset = np.array(rows)[lanes].T
+        lanes, starts, ends = Shard(map(_words, texts["source_words"])).matches(list(rows), length)
+        places = list(rows.values())
+        times = [len(places[lane]) for lane in lanes.tolist()]
+        starts, ends = np.repeat(starts, times), np.repeat(ends, times)
+        row, offset = np.array([place for lane in lanes.tolist() for place in places[lane]], np.int64).reshape(-1, 2).T
         offset = offset + asking["start"].to_numpy()[row]
         spans = pd.Series(np.stack([starts + offset, ends + offset], axis=1).tolist(), dtype=object)
         return pd.DataFrame({"doc_id": asking["doc_id"].to_numpy()[row], "digest": asking["digest"].to_numpy()[row], "spans": spans})
