@@ -26,7 +26,20 @@ def review_fields(html: str | None) -> dict | None:
     Returns None when the page has no such div.  Lists are None when their
     container is missing; strings are None when their element is missing.
     """
-    top = _content_root(parse_html(html))
+    return _fields(parse_html(html))
+
+
+def ready_review_fields(html: str | None) -> dict | None:
+    """``review_fields`` of a page that finished loading, ``{}`` if it has none; None for other pages."""
+    if not html or SITE_CONTENT not in html or REVIEW_READY_CLASS not in html:
+        return None
+    doc = parse_html(html)
+    ready = any(part.find((), cls=REVIEW_READY_CLASS) for part in doc.find_all((), id_=SITE_CONTENT))
+    return (_fields(doc) or {}) if ready else None
+
+
+def _fields(doc: Node) -> dict | None:
+    top = _content_root(doc)
     if top is None:
         return None
     page = Outline(top)

@@ -98,6 +98,25 @@ def parse_review_pages(df: DataFrame, html_col: str = "html", out_col: str = "ra
     return _map_parse(df, html_col, out_col, page_fields.review_fields, _REVIEW_ARROW, REVIEW_RAW_DDL)
 
 
+def parse_review_fetches(df: DataFrame, html_col: str = "html", out_col: str = "raw") -> DataFrame:
+    """Like ``parse_review_pages``, for the fetches that finished loading; the others go.
+
+    One tree per page answers both questions, so nothing needs to look at the page again."""
+    keep = [f for f in df.schema.fields if f.name != html_col]
+    names = [f.name for f in keep]
+
+    def parse(batches):
+        for batch in batches:
+            parsed = [page_fields.ready_review_fields(h) for h in batch.column(html_col).to_pylist()]
+            ready = pa.array([fields is not None for fields in parsed])
+            # A page may be ready without having any of the fields.
+            fields = pa.array([fields or None for fields in parsed], type=_REVIEW_ARROW)
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [fields], names=[*names, out_col]).filter(ready)
+
+    raw = T.StructField(out_col, T._parse_datatype_string(f"struct<{REVIEW_RAW_DDL}>"), True)
+    return df.mapInArrow(parse, T.StructType([*keep, raw]))
+
+
 def parse_listing_pages(df: DataFrame, html_col: str = "html", out_col: str = "listing") -> DataFrame:
     """Replace ``html`` by loaded flag, last-page marker and review links."""
     return _map_parse(df, html_col, out_col, page_fields.listing_fields, _LISTING_ARROW, LISTING_RAW_DDL)

@@ -1,7 +1,7 @@
 """From fetched review pages to one typed, validated record per review URL.
 
-``current_snapshots`` picks the fetch that counts for each URL, ``parse_records``
-parses it once (the only Python step) and finishes every field with native
+``records_from_snapshots`` parses every fetch once (the only Python step), keeps
+the fetch that counts for each URL and finishes its fields with native
 expressions: trimming, typing, de-duplication, body overrides, the Sunday and
 standard flags and the validation codes.  All warehouse tables and extract
 views are projections of this record.
@@ -9,11 +9,11 @@ views are projections of this record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from .pages import latest_ready, parse_review_pages, review_ready
+from .pages import latest_ready, parse_review_fetches, parse_review_pages, review_ready
 
 SUNDAY_PREAMBLE = "Every Sunday, we revisit a landmark album from the past"
 
@@ -75,6 +75,18 @@ def current_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest_ready(flagged, "url", "review_scrape_ts", ["html"])
 
 
+def current_pages(snapshots: DataFrame) -> DataFrame:
+    """The raw fields of each URL's current fetch, as (url, review_scrape_ts, raw).
+
+    Pages move once, dealt out by URL and time.  There, fetches of one moment are
+    numbered by their html, then each is parsed; from then on only fields move, and the
+    number stands for the html where times are equal."""
+    fetches = spread_for_python(snapshots.select("url", "review_scrape_ts", "html"))
+    moment = Window.partitionBy("url", "review_scrape_ts").orderBy("html")
+    parsed = parse_review_fetches(fetches.withColumn("place", F.row_number().over(moment)))
+    return latest_ready(parsed.withColumn("ready", F.lit(True)), "url", "review_scrape_ts", ["place", "raw"]).drop("place")
+
+
 def _cards(raw_cards: Column) -> Column:
     def card(c):
         badge = F.lower(c["badge"])
@@ -149,7 +161,13 @@ def parse_records(
     which pass through unchanged).  ``overrides`` has title, artist and body; the
     planner broadcasts it only when its measured size is small.
     """
-    parsed = parse_review_pages(current.select("url", "review_scrape_ts", "html", *carry))
+    return typed_records(parse_review_pages(current.select("url", "review_scrape_ts", "html", *carry)), overrides, preamble, carry)
+
+
+def typed_records(
+    parsed: DataFrame, overrides: DataFrame, preamble: str = SUNDAY_PREAMBLE, carry: tuple = ()
+) -> DataFrame:
+    """``parse_records`` for pages whose raw fields are at hand in the column ``raw``."""
     raw = F.col("raw")
     typed = parsed.select(
         "url",
@@ -200,7 +218,7 @@ def parse_records(
 
 
 def records_from_snapshots(snapshots: DataFrame, overrides: DataFrame) -> DataFrame:
-    return parse_records(current_snapshots(snapshots), overrides)
+    return typed_records(current_pages(snapshots), overrides)
 
 
 def with_standard(records: DataFrame) -> DataFrame:

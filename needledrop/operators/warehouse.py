@@ -38,6 +38,33 @@ TABLE_KEYS = {
     "tombstone_release_year_map": ["review_tombstone_id", "release_year"],
 }
 TABLE_NAMES = list(TABLE_SCHEMAS)
+# Tables keyed through a card id rather than the review URL.
+CARD_TABLES = ("tombstone_label_map", "tombstone_release_year_map")
+
+
+def part_of(url, parts: int):
+    """The part of the warehouse that holds a review's rows."""
+    return F.pmod(F.xxhash64(url), F.lit(parts)).cast("int")
+
+
+def review_url_of(name: str):
+    """The review URL of a row in table ``name``; a card id is that URL, '-' and an index."""
+    return F.regexp_extract("review_tombstone_id", r"^(.*)-\d+$", 1) if name in CARD_TABLES else F.col("review_url")
+
+
+def in_parts(tables: dict[str, DataFrame], parts: int) -> dict[str, DataFrame]:
+    """Tables with the column ``part``, so that all rows of a review are stored side by side.
+
+    Artists belong to many reviews and stay whole."""
+
+    def split(name: str, df: DataFrame) -> DataFrame:
+        if name == "artists":
+            return df
+        df = df.withColumn("part", part_of(review_url_of(name), parts))
+        # Otherwise every task would write a file for every part.
+        return df if parts == 1 else df.hint("rebalance", "part")
+
+    return {name: split(name, df) for name, df in tables.items()}
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS
+from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS, in_parts
 from ..sources import warehouse_store as store
 from ..operators.views import standard_reviews_flat
 from .staging import stage
@@ -33,6 +33,14 @@ class AuditFailedError(ValueError):
 
 SOURCES = "_sources"
 QUARANTINE = "_quarantine"
+STORED_SCHEMAS = {**TABLE_SCHEMAS, SOURCES: "review_url string, source_ts timestamp_ntz"}
+
+
+def read_warehouse(
+    spark: SparkSession, root: str, names: list[str] = TABLE_NAMES, only: list[int] | None = None
+) -> dict[str, DataFrame]:
+    """The published tables below ``root``; with ``only``, the rows of these parts (artists are always whole)."""
+    return store.read_set(spark, root, names, STORED_SCHEMAS, ("artists",), only)
 
 
 @dataclass
@@ -63,18 +71,20 @@ def build_warehouse(
     rules: DataFrame | None,
     out_root: str,
     strict: bool = False,
+    parts: int = 1,
 ) -> BuildResult:
+    """Build and publish a warehouse set, and audit it if there are ``rules``.
+
+    Later merges rewrite whole parts, so with ``parts`` their cost follows what changes:
+    choose it so that a part of the reviews table holds about a gigabyte."""
     wh = ReviewWarehouse.from_snapshots(snapshots, overrides)
     if strict:
         ensure_all_accepted(wh.records)
     folder = store.new_segment(out_root)
-    store.write_segment(
-        {**wh.tables, SOURCES: source_stamps(wh.records), QUARANTINE: wh.quarantine}, folder
-    )
-    store.publish(spark, out_root, [folder])
-    written = ReviewWarehouse.from_tables(
-        {name: store.read_table(spark, [folder], name, TABLE_SCHEMAS[name]) for name in TABLE_NAMES}
-    )
+    stored = in_parts({**wh.tables, SOURCES: source_stamps(wh.records)}, parts)
+    store.write_segment({**stored, QUARANTINE: wh.quarantine}, folder)
+    store.publish(spark, out_root, [folder], store.Layout(parts))
+    written = ReviewWarehouse.from_tables(read_warehouse(spark, out_root))
     report, relations = None, written.relations()
     if rules is not None:
         # Tables are read from the written files; the flat views, which several

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.differences import build_differences
-from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS, artists_table
+from ..operators.warehouse import TABLE_SCHEMAS, artists_table
 from ..operators.reviews import records_from_snapshots
 from ..session import scratch_path
 from ..sources import archive, jsonio
 from ..sources import warehouse_store as store
-from .build import SOURCES, BuildResult, build_warehouse, load_summary, signal_failures
+from .build import SOURCES, BuildResult, build_warehouse, load_summary, read_warehouse, signal_failures
 from .crawl_jobs import ingest_snapshots
 from .incremental import append_batch, append_rows, merge_refetched
 
@@ -38,7 +38,8 @@ def incremental_warehouse_load(spark: SparkSession, base: str, cutoff: str = CUT
     appended = append_batch(spark, root, second, overrides)
     parts = []
     for i, seg in enumerate(appended.segments, start=1):
-        parts.append(store.read_table(spark, [seg], "reviews").withColumn("loaded_in", F.lit(i)))
+        rows = store.read_parts(spark, [seg], "reviews", TABLE_SCHEMAS["reviews"], store.Layout())
+        parts.append(rows.withColumn("loaded_in", F.lit(i)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -52,9 +53,9 @@ def merge_refetched_reviews(spark: SparkSession, base: str, cutoff: str = CUTOFF
     first, _ = _split(spark, base, cutoff)
     overrides = archive.body_overrides(spark, base)
     root = scratch_path(spark, "warehouse")
-    build_warehouse(spark, first, overrides, None, root)
+    build_warehouse(spark, first, overrides, None, root, parts=8)
     merge_refetched(spark, root, archive.snapshots(spark, base), overrides)
-    tables = store.read_set(spark, root, ["reviews", SOURCES])
+    tables = read_warehouse(spark, root, ["reviews", SOURCES])
     return tables["reviews"].join(tables[SOURCES], "review_url", "left").select(
         "review_url", "is_standard_review", "pub_date", "body", "source_ts"
     )
@@ -77,7 +78,7 @@ def append_rows_on_conflict(spark: SparkSession, base: str, mode: str = "warn",
 
 def compare_stored_builds(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
     """What differs between the warehouse sets published under two folders."""
-    return build_differences(*[store.read_set(spark, root, TABLE_NAMES, TABLE_SCHEMAS) for root in (old_root, new_root)])
+    return build_differences(*[read_warehouse(spark, root) for root in (old_root, new_root)])
 
 
 def compare_warehouse_builds(spark: SparkSession, base: str, cutoff: str = CUTOFF) -> DataFrame:

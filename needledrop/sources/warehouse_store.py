@@ -2,10 +2,15 @@
 
 A published version is a list of *segments*; each segment is a folder holding
 one Parquet data set per table.  A build writes one segment, an append adds a
-segment, and a merge writes a replacement segment.  Only after every write of
-a segment succeeded is the new list added to ``<root>/_current`` as a numbered
-one-record file.  Readers take the highest number, so they see either the previous
-complete set or the new one, and a failed write leaves the published set untouched.
+segment, and a merge writes a segment with the parts that it changes.  Only after
+every write of a segment succeeded is the new list added to ``<root>/_current`` as a
+numbered one-record file.  Readers take the highest number, so they see either the
+previous complete set or the new one, and a failed write leaves the published set
+untouched.
+
+A table with a column ``part`` is stored in one folder per part.  The published list
+names the parts of older segments that newer ones replace; readers skip these folders,
+and the files of all other parts stay as they are.
 """
 
 from __future__ import annotations
@@ -13,12 +18,27 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 POINTER = "_current"
-POINTER_SCHEMA = "number bigint, segments string"
+POINTER_SCHEMA = "number bigint, segments string, layout string"
+PART = "part"
+
+
+@dataclass
+class Layout:
+    """Into how many parts a set's tables are split, and the parts of each segment that no longer count."""
+
+    parts: int = 1
+    replaced: dict[str, list[int]] = field(default_factory=dict)
+
+    def replacing(self, segments: list[str], parts: list[int]) -> Layout:
+        """The layout after newer rows took the place of `parts` in `segments`."""
+        return Layout(self.parts, {s: sorted({*self.replaced.get(s, []), *parts}) for s in segments})
 
 
 def new_segment(root: str) -> str:
@@ -31,20 +51,23 @@ def write_segment(tables: dict[str, DataFrame], folder: str, parallel: int = 16)
     The writes are submitted from a small thread pool so Spark runs them as
     concurrent jobs over the shared (cached) input; any failure is raised
     after all submitted writes finish, before anything is published."""
+
+    def write(name: str, df: DataFrame) -> None:
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(PART) if PART in df.columns else writer).parquet(f"{folder}/{name}")
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        futures = [
-            pool.submit(lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{folder}/{n}"))
-            for name, df in tables.items()
-        ]
+        futures = [pool.submit(write, name, df) for name, df in tables.items()]
         for f in futures:
             f.result()
     return folder
 
 
-def publish(spark: SparkSession, root: str, segments: list[str]) -> None:
-    """Point readers at ``segments`` by adding one small file; nothing is replaced."""
+def publish(spark: SparkSession, root: str, segments: list[str], layout: Layout | None = None) -> None:
+    """Point readers at ``segments`` by adding one small file; no file is replaced."""
     number = max((r["number"] for r in _pointers(spark, root)), default=0) + 1
-    spark.createDataFrame([(number, json.dumps(segments))], POINTER_SCHEMA).coalesce(1).write.mode("append").json(
+    described = json.dumps(vars(layout or Layout()))
+    spark.createDataFrame([(number, json.dumps(segments), described)], POINTER_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root.rstrip('/')}/{POINTER}"
     )
 
@@ -64,14 +87,40 @@ def current_segments(spark: SparkSession, root: str) -> list[str]:
     return json.loads(max(rows, key=lambda r: r["number"])["segments"]) if rows else []
 
 
+def current_layout(spark: SparkSession, root: str) -> Layout:
+    rows = _pointers(spark, root)
+    described = max(rows, key=lambda r: r["number"])["layout"] if rows else None
+    return Layout(**json.loads(described)) if described else Layout()
+
+
 def read_table(spark: SparkSession, segments: list[str], name: str, schema: str | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*[f"{s}/{name}" for s in segments])
 
 
-def read_set(spark: SparkSession, root: str, names, schemas: dict | None = None) -> dict[str, DataFrame]:
-    segments = current_segments(spark, root)
+def read_parts(
+    spark: SparkSession, segments: list[str], name: str, schema: str, layout: Layout, only: list[int] | None = None
+) -> DataFrame:
+    """A table stored in parts: all that count, or those of ``only``.  Spark lists just their folders."""
+
+    def of_segment(segment: str) -> DataFrame:
+        rows = spark.read.schema(f"{schema}, {PART} int").parquet(f"{segment}/{name}")
+        if gone := layout.replaced.get(segment):
+            rows = rows.where(~rows[PART].isin(gone))
+        return (rows if only is None else rows.where(rows[PART].isin(only))).drop(PART)
+
+    return reduce(DataFrame.unionByName, map(of_segment, segments))
+
+
+def read_set(
+    spark: SparkSession, root: str, names, schemas: dict[str, str], whole: tuple[str, ...] = (), only: list[int] | None = None
+) -> dict[str, DataFrame]:
+    """The published tables ``names``; those in ``whole`` are not stored in parts."""
+    segments, layout = current_segments(spark, root), current_layout(spark, root)
     if not segments:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    schemas = schemas or {}
-    return {name: read_table(spark, segments, name, schemas.get(name)) for name in names}
+    return {
+        name: read_table(spark, segments, name, schemas[name]) if name in whole
+        else read_parts(spark, segments, name, schemas[name], layout, only)
+        for name in names
+    }

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from needledrop.plans.build import build_warehouse
+from needledrop.operators.warehouse import part_of
+from needledrop.plans.build import build_warehouse, read_warehouse
 from needledrop.plans.incremental import KeyConflictError, append_batch, append_rows, merge_refetched
 from needledrop.sources import warehouse_store as store
 
@@ -39,7 +40,7 @@ def test_append_rows_modes(spark, scratch):
 
 
 def tables(spark, root, names=("reviews", "tombstones", "artist_review_map", "tombstone_label_map")):
-    t = store.read_set(spark, root, list(names))
+    t = read_warehouse(spark, root, list(names))
     return {n: sorted(tuple(r) for r in df.collect()) for n, df in t.items()}
 
 
@@ -54,7 +55,7 @@ def test_append_batch_inserts_new_reviews_and_reports_conflicts(spark, scratch):
     assert ("tombstones", "/r/a/-0") in conflicts
     assert {t for t, _ in conflicts} == set(store_tables)
     assert not any("/r/b/" in k for _, k in conflicts)
-    reviews = {r["review_url"] for r in store.read_set(spark, root, ["reviews"])["reviews"].collect()}
+    reviews = {r["review_url"] for r in read_warehouse(spark, root, ["reviews"])["reviews"].collect()}
     assert reviews == {"/r/a/", "/r/b/"}
     assert len(res.segments) == 2
 
@@ -72,6 +73,25 @@ def test_merge_equals_full_build_and_is_idempotent(spark, scratch):
     assert tables(spark, root) == merged
 
 
+def test_merge_leaves_the_files_of_other_parts_alone(spark, scratch):
+    urls = [f"/r/{i}/" for i in range(12)]
+    parts = {r["url"]: r["part"] for r in spark.createDataFrame([(u,) for u in urls], "url string").select("url", part_of("url", 4).alias("part")).collect()}
+    root, full = f"{scratch}/parts", f"{scratch}/whole"
+    early = [(u, T1, review_page(cards=[card("Old", labels=("L",))])) for u in urls]
+    late = [(urls[0], T2, review_page(cards=[card("New"), card("Two")])), ("/r/new/", T2, review_page())]
+    first = build_warehouse(spark, snaps(spark, early), no_overrides(spark), None, root, parts=4).segment
+    res = merge_refetched(spark, root, snaps(spark, early + late), no_overrides(spark))
+    build_warehouse(spark, snaps(spark, early + late), no_overrides(spark), None, full)
+    assert tables(spark, root, store_tables) == tables(spark, full, store_tables)
+    read = read_warehouse(spark, root, ["reviews"])["reviews"].select(F.input_file_name().alias("f")).distinct().collect()
+    files = [r["f"].rsplit("part=", 1)[1].split("/")[0] for r in read if first in r["f"]]
+    new_part = spark.range(1).select(part_of(F.lit("/r/new/"), 4)).first()[0]
+    assert set(map(int, files)) == set(parts.values()) - {parts[urls[0]], new_part}
+    # Merging the same pages again publishes nothing.
+    again = merge_refetched(spark, root, snaps(spark, early + late), no_overrides(spark))
+    assert again.segments == res.segments == store.current_segments(spark, root)
+
+
 def test_rejected_refetch_keeps_old_rows(spark, scratch):
     early = [("/r/a/", T1, review_page())]
     late = [("/r/a/", T2, review_page(cards=[card(score="n/a")]))]
@@ -79,7 +99,7 @@ def test_rejected_refetch_keeps_old_rows(spark, scratch):
     build_warehouse(spark, snaps(spark, early), no_overrides(spark), None, root)
     res = merge_refetched(spark, root, snaps(spark, early + late), no_overrides(spark))
     assert [r["url"] for r in res.quarantine.collect()] == ["/r/a/"]
-    scores = [r["score"] for r in store.read_set(spark, root, ["tombstones"])["tombstones"].collect()]
+    scores = [r["score"] for r in read_warehouse(spark, root, ["tombstones"])["tombstones"].collect()]
     assert scores == [8.4]
 
 
