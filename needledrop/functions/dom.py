@@ -6,7 +6,8 @@ start and end tags; text and attribute values are entity-decoded with
 for saved pages: void elements take no children, an open ``<p>`` closes when a block
 starts, ``<li>`` closes an open ``<li>``, a stray ``</p>`` yields an empty
 paragraph, and end tags that match nothing in their scope are ignored: that of an
-inline element never closes a block.  Selectors match a tag name and a whole class
+inline element never closes a block.  A link closes the link that is still open, and
+elements such as ``<textarea>`` hold text only.  Selectors match a tag name and a whole class
 token and return matches in document order.
 """
 
@@ -34,12 +35,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 P_SCOPE = frozenset("applet caption html table td th marquee object template button".split())
 BLOCK_SCOPE = P_SCOPE - {"button"}
 LI_SCOPE = P_SCOPE | {"ol", "ul"}
-RAW_TEXT = frozenset(("script", "style"))
+HIDDEN_TEXT = frozenset(("script", "style"))
+# Elements whose content is text up to their own end tag: as it stands, or with character references.
+RAW_TEXT = HIDDEN_TEXT | frozenset("iframe noembed noframes xmp".split())
+TEXT_ONLY = RAW_TEXT | {"textarea", "title"}
 # Elements whose end tag closes them across any open inline elements.
 BLOCKS = CLOSES_P | P_SCOPE | frozenset("body head li listing".split())
 # Elements that the end tag of an inline element does not reach past.
-SPECIAL = BLOCKS | VOID | RAW_TEXT | frozenset(
-    "colgroup frame frameset iframe noembed noframes noscript plaintext select tbody textarea tfoot thead title tr xmp".split()
+SPECIAL = BLOCKS | VOID | TEXT_ONLY | frozenset(
+    "colgroup frame frameset noscript plaintext select tbody tfoot thead tr".split()
 )
 # Elements in which a new <li> leaves the open one outside alone.
 LI_BARRIERS = SPECIAL - {"li", "address", "div", "p"}
@@ -65,7 +69,7 @@ class Node:
             node = stack.pop()
             if isinstance(node, str):
                 out.append(node)
-            elif node.tag not in RAW_TEXT or node is self:
+            elif node.tag not in HIDDEN_TEXT or node is self:
                 stack.extend(reversed(node.children))
         return "".join(out)
 
@@ -162,7 +166,7 @@ class Outline:
 
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)"
+    r"<!--(?:-?>|.*?(?:--!?>|$))"
     r"|<![^>]*>?"
     r"|<\?[^>]*>?"
     r"|<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -218,6 +222,28 @@ class _TreeBuilder:
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
+    def _end_open_link(self) -> None:
+        """Close an open ``<a>``.  A block inside it moves out, and a copy of the link
+        keeps what the block holds so far."""
+        i = self._in_scope("a", BLOCK_SCOPE)
+        if i < 0:
+            return
+        link = self.stack[i]
+        at = next((k for k in range(i + 1, len(self.stack)) if self.stack[k].tag in SPECIAL), None)
+        if at is None:
+            self._close_to(i)
+            return
+        block, copy = self.stack[at], Node("a", link.attrs, self.stack[at])
+        for held in (block.parent.children, block.parent.elems):
+            held.remove(block)
+        copy.children, copy.elems = block.children, block.elems
+        for child in copy.elems:
+            child.parent = copy
+        block.children, block.elems, block.parent = [copy], [copy], link.parent
+        link.parent.children.append(block)
+        link.parent.elems.append(block)
+        del self.stack[i:at]
+
     def start(self, tag: str, attrs: dict) -> Node:
         if tag in CLOSES_P:
             i = self._in_scope("p", P_SCOPE)
@@ -229,6 +255,8 @@ class _TreeBuilder:
                 self._close_to(i)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
+        if tag == "a":
+            self._end_open_link()
         parent = self.stack[-1]
         node = Node(tag, attrs, parent)
         parent.children.append(node)
@@ -278,10 +306,11 @@ class _TreeBuilder:
                 self.end(tag)
                 continue
             self.start(tag, _attrs(m.group(3)))
-            if tag in RAW_TEXT:
+            if tag in TEXT_ONLY:
                 close = re.compile(rf"</{tag}[\t\n\f\r />]", re.I).search(html, pos)
                 stop = close.start() if close else n
-                self.text(html[pos:stop])
+                content = html[pos:stop]
+                self.text(content if tag in RAW_TEXT else unescape(content))
                 self.end(tag)
                 if close is None:
                     return

@@ -103,3 +103,29 @@ def test_deeply_nested_pages():
 def test_notes_after_a_rule_are_no_paragraphs():
     html = '<div id="site-content"><div class="review-detail__text"><div class="contents"><p>a<p>b<hr><p>c</div></div></div>'
     assert pages.review_fields(html)["paragraphs"] == ["a", "b"]
+
+
+def test_a_link_closes_the_open_link():
+    name = '<a class="authors-detail__display-name">'
+    page = review_page(authors=("Ann",)).replace("Ann</a>", f"Ann{name}Bo</a>")
+    assert pages.review_fields(page)["authors"] == ["Ann", "Bo"]
+    doc = parse_html("<div><a href=1>x<p>y<a href=2>z</a></p></a></div>")
+    assert [(a.get("href"), a.text()) for a in doc.find_all("a")] == [("1", "x"), ("1", "y"), ("2", "z")]
+    assert [p.text() for p in doc.find_all("p")] == ["yz"]
+    assert parse_html("<a>x<table><td><a>y</a></table></a>").find("a").text() == "xy"
+
+
+def test_text_only_elements_hold_no_elements():
+    for tag in ("textarea", "iframe", "xmp", "noembed", "noframes", "title"):
+        page = review_page(paragraphs=("One.", f"<{tag}><hr><p>no</{tag}>Two.", "Three."), after_rule=())
+        assert len(pages.review_fields(page)["paragraphs"]) == 3
+        root = parse_html(page)
+        assert parse_html(root.elems[0].outer_html()).text() == root.elems[0].text()
+    assert parse_html("<textarea>a &amp; b</textarea>").text() == "a & b"
+    assert parse_html("<iframe>a &amp; b</iframe>").text() == "a &amp; b"
+
+
+def test_empty_comments():
+    for comment in ("<!-->", "<!--->", "<!---->", "<!-- > -->", "<!-- x --!>"):
+        assert parse_html(f"{comment}<p>kept</p><!-- gone -->").text() == "kept"
+    assert parse_html("<!-- open <p>gone").text() == ""
