@@ -101,10 +101,14 @@ def reviews_table(records: DataFrame) -> DataFrame:
 
 
 def artists_table(records: DataFrame) -> DataFrame:
+    return first_artists(artist_rows(accepted(records)))
+
+
+def first_artists(credits: DataFrame) -> DataFrame:
     """One row per artist id; the candidate with the lowest (url, position) wins."""
     first = F.min(F.struct("url", "position", "name", "artist_url")).alias("first")
     return (
-        artist_rows(accepted(records))
+        credits
         .groupBy("artist_id")
         .agg(first)
         .select("artist_id", F.col("first.name").alias("name"), F.col("first.artist_url").alias("artist_url"))
