@@ -92,7 +92,8 @@ def phrase_counts(docs: DataFrame, size: int = LONGEST, least: int = LEAST) -> D
     longest = counted.repartition("lang", "words").groupBy("lang", "words").agg(F.sum("n").alias("n"))
     columns = [f"w{i + 1}" for i in range(size)]
     longest = longest.select("lang", "n", *(F.split("words", " ")[i].alias(name) for i, name in enumerate(columns)))
-    whole = longest.where((F.col(columns[-1]) != "") & (F.col("n") >= least))
+    # One condition on the sum: a filter on the words alone would move below the exchange, which then served only this branch.
+    whole = longest.where(F.when(F.col("n") >= least, F.col(columns[-1]) != ""))
     leading = columns[:-1]
     rolled = longest.rollup("lang", *leading).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # The rollup leaves out columns from the right: of `size` bits, the lowest ones are set.
