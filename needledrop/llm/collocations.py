@@ -1,8 +1,8 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
 Every word of a text opens one window of `LONGEST` words, padded where its piece of text ends.
-Only these windows are counted; a ROLLUP over their leading words sums the counts of all shorter
-phrases, as each occurrence of a phrase is the beginning of exactly one window.
+Only these windows are counted.  Each occurrence of a phrase is the beginning of exactly one window,
+so sums over leading words, the shorter ones by a ROLLUP, count all other phrases.
 
 Windows are counted once per batch of texts, then per language.  A part of a frequent phrase is at
 least as frequent, so everything below `LEAST` is dropped right after counting and the joins that
@@ -27,7 +27,7 @@ LEAST = 10
 ABSORBED = 50
 PER_LANG = 2000
 #: Bytes of text that are counted at a time.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 12_000_000
 #: Ends a piece: no phrase reaches over it.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z, turns breaks into line feeds and tabs into spaces.
@@ -89,20 +89,27 @@ def phrase_counts(docs: DataFrame, size: int = LONGEST, least: int = LEAST) -> D
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counted = texts.mapInArrow(lambda batches: _batch_counts(batches, size), "lang string, words string, n bigint")
     # Batches are counted already, so rows are dealt out as they come: in order, which packs well.
-    longest = counted.repartition("lang", "words").groupBy("lang", "words").agg(F.sum("n").alias("n"))
-    columns = [f"w{i + 1}" for i in range(size)]
-    longest = longest.select("lang", "n", *(F.split("words", " ")[i].alias(name) for i, name in enumerate(columns)))
-    # One condition on the sum: a filter on the words alone would move below the exchange, which then served only this branch.
-    whole = longest.where(F.when(F.col("n") >= least, F.col(columns[-1]) != ""))
-    leading = columns[:-1]
-    rolled = longest.rollup("lang", *leading).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    # The rollup leaves out columns from the right: of `size` bits, the lowest ones are set.
-    length = (F.lit(size - 1) - F.bit_count("left_out")).alias("n_words")
-    shorter = rolled.select("lang", length, F.array(*leading).alias("w"), "n").where(
-        # A padded window repeats the count of the phrase without the padding.
+    # Windows that differ in their last word only stay together, so one shuffle serves the two longest lengths.
+    start = F.substring_index("words", " ", size - 1)
+    dealt = counted.repartition(F.col("lang"), start).withColumn("leading", start)
+    total = F.sum("n").alias("n")
+    longest, leading = (dealt.groupBy("lang", "leading", *more).agg(total) for more in (["words"], []))
+
+    def frequent(rows: DataFrame, words: str, length: int) -> DataFrame:
+        # Padded windows repeat the count of a shorter phrase.  One condition on the sum: a filter on
+        # the words alone would move below the exchange, which then served only these rows.
+        kept = rows.where(F.when(F.col("n") >= least, ~F.col(words).endswith(" ")))
+        return kept.select("lang", F.lit(length).alias("n_words"), F.col(words).alias("phrase"), "n")
+
+    columns = [f"w{i}" for i in range(1, size - 1)]
+    words = [F.substring_index(F.substring_index("leading", " ", i), " ", -1).alias(name) for i, name in enumerate(columns, 1)]
+    rolled = leading.select("lang", "n", *words).rollup("lang", *columns).agg(total, F.grouping_id().alias("left_out"))
+    # The rollup leaves out columns from the right: of its bits, the lowest ones are set.
+    length = (F.lit(size - 2) - F.bit_count("left_out")).alias("n_words")
+    shorter = rolled.select("lang", length, F.array(*columns).cast("array<string>").alias("w"), "n").where(
         "n_words = 0 OR (n_words > 0 AND element_at(w, n_words) != '' AND n >= %d)" % least
     )
-    return whole.select("lang", F.lit(size).alias("n_words"), F.concat_ws(" ", *columns).alias("phrase"), "n").unionByName(
+    return frequent(longest, "words", size).unionByName(frequent(leading, "leading", size - 1)).unionByName(
         shorter.select("lang", "n_words", F.array_join("w", " ").alias("phrase"), "n")
     )
 
