@@ -1,14 +1,11 @@
-"""Near-duplicate review bodies: word 5-gram shingles, MinHash, LSH banding.
+"""Near-duplicate review bodies: an exact join of word 5-gram sets by their rarest shingles.
 
-All steps are native expressions: shingles are hashed with ``xxhash64``, each of
-the ``bands * rows`` MinHash values is an ``array_min`` over the shingle hashes
-under a differently seeded hash, and candidate pairs come from equal band
-buckets.  Bodies with identical shingle sets are collapsed first, so a body
-copied many times forms one LSH entry rather than a hot bucket; candidates are
-then verified with the exact Jaccard index of their shingle sets.
-
-With 20 bands of 6 rows a pair at similarity 0.9 becomes a candidate with
-probability 1 - (1 - 0.9**6)**20 > 0.9999997.
+Two sets that share a given part of their shingles also share one among the first few
+of each, in any order that both follow.  Shingles are ordered by how many bodies hold
+them, so these first ones are rare and few bodies meet.  Shingles of a single body come first
+and can never match; they are counted, not moved.  Bodies with identical shingle sets are
+collapsed before, and every pair that meets is verified with the Jaccard index, so no
+pair at or above the threshold is missed.
 """
 
 from __future__ import annotations
@@ -32,41 +29,44 @@ def shingle_sets(reviews: DataFrame, url: str = "review_url", body: str = "body"
     return rows.select("url", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
-def near_duplicates(reviews: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 6) -> DataFrame:
-    """Pairs (url_a < url_b) of bodies whose shingle Jaccard index >= threshold."""
-    set_key = F.sha2(F.array_join(F.transform("shingles", lambda h: h.cast("string")), ","), 256)
-    sets = stage(shingle_sets(reviews).withColumn("set_id", set_key))
-    # One entry per distinct shingle set (a verified duplicate group).
-    uniq = stage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
-    # MinHash: per set, the minimum of each seeded hash over its shingles, as
-    # partial aggregates over the exploded shingles (fixed-width hash aggregation).
-    exploded = uniq.select("set_id", F.explode("shingles").alias("h"))
-    sig = exploded.groupBy("set_id").agg(
-        F.array(*[F.min(F.xxhash64("h", F.lit(k))) for k in range(bands * rows)]).alias("sig")
-    )
-    banded = sig.select(
-        "set_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows), b),
-            )
-        ).alias("band", "bucket"),
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, similarity) with a < b for all pairs of ``sets`` (set_id, shingles) with a Jaccard index >= threshold."""
+    # Sizes are compared with a little slack, so that rounding never drops a pair.
+    slack = 1e-9
+    exploded = sets.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("h"))
+    shared = exploded.groupBy("h").agg(F.count("*").alias("holders")).where("holders > 1")
+    common = exploded.join(shared, "h").groupBy("set_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "h"))).alias("found")
     )
-    left, right = banded.alias("l"), banded.alias("r")
+    # `rest` counts the shingles from this one on; a match in the first ones leaves at least threshold * size.
+    firsts = common.select("set_id", "size", F.size("found").alias("n"), F.posexplode("found").alias("i", "s")).select(
+        "set_id", "size", F.col("s.h").alias("h"), (F.col("n") - F.col("i")).alias("rest")
+    ).where(F.col("rest") >= threshold * F.col("size") - slack)
+    left, right = firsts.alias("l"), firsts.alias("r")
+    needed = (F.col("l.size") + F.col("r.size")) * (threshold / (1 + threshold)) - slack
     candidates = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket")))
-        .where(F.col("l.set_id") < F.col("r.set_id"))
+        left.join(right, (F.col("l.h") == F.col("r.h")) & (F.col("l.set_id") < F.col("r.set_id")))
+        .where(F.least("l.rest", "r.rest") >= needed)
         .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
         .distinct()
     )
-    sa = uniq.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
-    sb = uniq.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "a").join(sb, "b").select(
-        "a",
-        "b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    sa = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
+    sb = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
+    both = F.size(F.array_intersect("sa", "sb"))
+    return (
+        candidates.join(sa, "a").join(sb, "b")
+        .select("a", "b", (both / (F.size("sa") + F.size("sb") - both)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def near_duplicates(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs (url_a < url_b) of bodies whose shingle Jaccard index >= threshold."""
+    set_key = F.sha2(F.array_join(F.transform("shingles", lambda h: h.cast("string")), ","), 256)
+    sets = stage(shingle_sets(reviews).withColumn("set_id", set_key))
+    # One entry per distinct shingle set (a verified duplicate group).
+    uniq = stage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
+    scored = similar_sets(uniq, threshold)
     # Expand set pairs to review pairs, and add pairs of reviews sharing one set.
     members = sets.select("set_id", "url")
     across = (

@@ -69,3 +69,23 @@ def test_near_duplicates_against_brute_force(spark):
     for pair, sim in got.items():
         true = jaccard(bodies[pair[0]], bodies[pair[1]])
         assert true >= 0.7 and abs(sim - true) <= 0.05
+
+
+def test_no_similar_pair_is_missed(spark):
+    """Sets with every degree of overlap, some of them over common shingles, against a comparison of all pairs."""
+    rng = random.Random(11)
+    sets = {}
+    for family in range(12):
+        base = rng.sample(range(1000 * family, 1000 * family + 60), rng.choice([1, 5, 20, 40])) + list(range(-5, 0))
+        for copy in range(8):
+            kept = [s for s in base if rng.random() > 0.12 * rng.random()]
+            sets[f"{family}-{copy}"] = sorted({*kept, *(rng.randrange(10**6) for _ in range(rng.randrange(3)))})
+    df = spark.createDataFrame(list(sets.items()), "set_id string, shingles array<bigint>")
+    for threshold in (0.5, 0.8, 1.0):
+        expected = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            x, y = set(sets[a]), set(sets[b])
+            if x and len(x & y) / len(x | y) >= threshold:
+                expected[(a, b)] = len(x & y) / len(x | y)
+        assert expected
+        assert {(r.a, r.b): r.similarity for r in similarity.similar_sets(df, threshold).collect()} == expected
