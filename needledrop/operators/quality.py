@@ -1,116 +1,106 @@
 """Data-quality checks: declared audit rules, composite keys and spot checks.
 
-Every check is an aggregation that Spark runs with partial (map-side) counts;
-the per-rule results are unioned into one report, so an audit is one job over
-the tables rather than a loop of actions on the driver.
+Audit rules are answered from counts of column values.  These come from one partial
+(map-side) aggregation, and counts of separate parts of a table can be stored and added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
 
-REPORT_DDL = (
-    "table_name string, column_name string, rule string, parent_table string, "
-    "parent_column string, violations bigint"
-)
-
-
-def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Distinct non-NULL values occurring in more than one row."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.where(F.col("count") > 1).agg(F.count("*").alias("violations"))
+RULE_COLUMNS = ("table_name", "column_name", "rule", "parent_table", "parent_column")
 
 
-def not_null_violations(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("violations"))
+def audited_columns(rules: list[dict]) -> dict[str, dict[str, bool]]:
+    """The columns that ``rules`` look at, by table; true if their values count, false if only nulls do."""
+    asked: dict[str, dict[str, bool]] = {}
 
+    def ask(table: str | None, column: str | None, values: bool) -> None:
+        if table is not None and column is not None:
+            columns = asked.setdefault(table, {})
+            columns[column] = columns.get(column, False) or values
 
-def relationship_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-NULL key has no parent row (a left anti join)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    orphans = child.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull())
-    orphans = orphans.join(keys, orphans["_key"] == keys["_parent_key"], "left_anti")
-    return orphans.agg(F.count("*").alias("violations"))
+    for rule in rules:
+        kind = rule.get("rule")
+        if kind in ("unique", "not_null", "relationships"):
+            ask(rule.get("table_name"), rule.get("column_name"), kind != "not_null")
+        if kind == "relationships":
+            ask(rule.get("parent_table"), rule.get("parent_column"), True)
+    return asked
 
 
-RULE_COLUMNS = ("table_name", "column_name", "rule", "parent_table", "parent_column")
+def value_counts(relations: dict[str, DataFrame], asked: dict[str, dict[str, bool]], by: tuple[str, ...] = ()) -> DataFrame | None:
+    """(table_name, column_name, value, n) of the columns in ``asked``, from one pass over each relation.
 
-
-def audit(relations: dict[str, DataFrame], rules: list[dict], spark) -> DataFrame:
-    """Violation counts per rule; NULL for unknown tables, columns or rules.
-
-    ``rules`` is the (small, fixed) configuration table as a list of dicts.
-    Rules are treated as data: every rule contributes narrow (rule_id, value)
-    rows -- projections of one column, so scans read only that column -- and
-    all rules of a kind are answered by one aggregation (unique, not_null) or
-    one anti join (relationships).  The audit costs a fixed handful of
-    shuffles however many rules are declared."""
-    unique, not_null, child, parent = [], [], [], []
-    meta = []
-    for rid, rule in enumerate(rules):
-        meta.append((rid, *[rule.get(k) for k in RULE_COLUMNS]))
-        table, column, kind = rule.get("table_name"), rule.get("column_name"), rule.get("rule")
+    Counts of separate sets of rows add up to those of all rows, so they can be kept and
+    merged.  With ``by``, they are kept apart by these columns.  None if no column is known."""
+    found = []
+    for table, columns in asked.items():
         df = relations.get(table)
-        if df is None or column not in df.columns:
-            continue
-        value = F.col(column).cast("string").alias("value")
-        if kind == "unique":
-            unique.append(df.select(F.lit(rid).alias("rule_id"), value).where(F.col("value").isNotNull()))
-        elif kind == "not_null":
-            not_null.append(df.select(F.lit(rid).alias("rule_id"), F.col(column).isNull().alias("is_null")))
-        elif kind == "relationships":
-            target = relations.get(rule.get("parent_table"))
-            parent_column = rule.get("parent_column")
-            if target is None or parent_column not in target.columns:
-                continue
-            child.append(df.select(F.lit(rid).alias("rule_id"), value).where(F.col("value").isNotNull()))
-            parent.append(
-                target.select(F.lit(rid).alias("rule_id"), F.col(parent_column).cast("string").alias("value"))
-                .where(F.col("value").isNotNull())
-            )
-    counts = []
-    if unique:
-        dup = _union(unique).groupBy("rule_id", "value").count().where(F.col("count") > 1)
-        counts.append(dup.groupBy("rule_id").agg(F.count("*").alias("violations")))
-    if not_null:
-        counts.append(_union(not_null).groupBy("rule_id").agg(F.count_if("is_null").alias("violations")))
-    if child:
-        orphans = _union(child).join(_union(parent).distinct(), ["rule_id", "value"], "left_anti")
-        counts.append(orphans.groupBy("rule_id").agg(F.count("*").alias("violations")))
-    known = spark.createDataFrame(
-        [(rid,) for rid, rule in enumerate(rules) if _known(relations, rule)], "rule_id int"
-    ).withColumn("violations", F.lit(0))
-    counts.append(known)
-    per_rule = _union(counts).groupBy("rule_id").agg(F.max("violations").cast("bigint").alias("violations"))
-    rules_df = spark.createDataFrame(meta, "rule_id int, " + ", ".join(f"{c} string" for c in RULE_COLUMNS))
+        known = {c: values for c, values in columns.items() if df is not None and c in df.columns}
+        if known:
+            cells = [
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    (F.col(c).cast("string") if values else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"),
+                )
+                for c, values in known.items()
+            ]
+            found.append(df.select(*by, F.lit(table).alias("table_name"), F.inline(F.array(*cells))))
+    if not found:
+        return None
+    rows = functools.reduce(DataFrame.unionByName, found)
+    return rows.groupBy(*by, "table_name", "column_name", "value").agg(F.count("*").alias("n"))
+
+
+def judge_counts(counts: DataFrame | None, columns: dict[str, list[str]], rules: list[dict], spark: SparkSession) -> DataFrame:
+    """Violations per rule from the counted values; NULL for unknown tables, columns or rules.
+
+    unique: distinct values in more than one row; not_null: rows without a value;
+    relationships: rows whose value the parent column does not have.  ``columns`` names the
+    columns of every relation, ``rules`` is the small configuration table as a list."""
+    def known(rule: dict) -> bool:
+        ends = [("table_name", "column_name")] + [("parent_table", "parent_column")] * (rule.get("rule") == "relationships")
+        return rule.get("rule") in ("unique", "not_null", "relationships") and all(
+            rule.get(column) in columns.get(rule.get(table), []) for table, column in ends
+        )
+
+    declared = spark.createDataFrame(
+        [(i, known(rule), *[rule.get(c) for c in RULE_COLUMNS]) for i, rule in enumerate(rules)],
+        "rule_id int, known boolean, " + ", ".join(f"{c} string" for c in RULE_COLUMNS),
+    )
+    if counts is None:
+        return declared.select(*RULE_COLUMNS, F.lit(None).cast("bigint").alias("violations"), F.lit(False).alias("passed"))
+    totals = counts.groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
+    checked = declared.where("known")
+    repeated, missing = F.col("value").isNotNull() & (F.col("n") > 1), F.when(F.col("value").isNull(), F.col("n"))
+    single = checked.where("rule != 'relationships'").join(totals, ["table_name", "column_name"]).groupBy("rule_id").agg(
+        F.when(F.max("rule") == "unique", F.count_if(repeated)).otherwise(F.sum(missing)).alias("violations")
+    )
+    links = checked.where("rule = 'relationships'")
+    parents = links.select("rule_id", F.col("parent_table").alias("table_name"), F.col("parent_column").alias("column_name"))
+    orphans = (
+        links.select("rule_id", "table_name", "column_name").join(totals.where("value IS NOT NULL"), ["table_name", "column_name"])
+        .join(parents.join(totals, ["table_name", "column_name"]).select("rule_id", "value"), ["rule_id", "value"], "left_anti")
+        .groupBy("rule_id").agg(F.sum("n").alias("violations"))
+    )
+    violations = F.when(F.col("known"), F.coalesce("violations", F.lit(0))).cast("bigint")
     return (
-        rules_df.join(per_rule, "rule_id", "left")
-        .select(*RULE_COLUMNS, "violations")
+        declared.join(single.unionByName(orphans), "rule_id", "left")
+        .select(*RULE_COLUMNS, violations.alias("violations"))
         .withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _known(relations: dict[str, DataFrame], rule: dict) -> bool:
-    df = relations.get(rule.get("table_name"))
-    if df is None or rule.get("column_name") not in df.columns:
-        return False
-    kind = rule.get("rule")
-    if kind in ("unique", "not_null"):
-        return True
-    if kind == "relationships":
-        parent = relations.get(rule.get("parent_table"))
-        return parent is not None and rule.get("parent_column") in parent.columns
-    return False
+def audit(relations: dict[str, DataFrame], rules: list[dict], spark: SparkSession) -> DataFrame:
+    """Violations per rule over ``relations``, however many rules there are from one count of values."""
+    columns = {name: df.columns for name, df in relations.items()}
+    return judge_counts(value_counts(relations, audited_columns(rules)), columns, rules, spark)
 
 
 def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:

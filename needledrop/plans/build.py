@@ -15,10 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality
 from ..operators.warehouse import TABLE_NAMES, TABLE_SCHEMAS, in_parts
 from ..sources import warehouse_store as store
-from ..operators.views import standard_reviews_flat
+from .audits import audit_published
 from .staging import stage
 from .warehouse import ReviewWarehouse
 
@@ -85,19 +84,11 @@ def build_warehouse(
     store.write_segment({**stored, QUARANTINE: wh.quarantine}, folder)
     store.publish(spark, out_root, [folder], store.Layout(parts))
     written = ReviewWarehouse.from_tables(read_warehouse(spark, out_root))
-    report, relations = None, written.relations()
+    report = None
     if rules is not None:
-        # Tables are read from the written files; the flat views, which several
-        # rules scan, are materialised once.
-        flat = stage(written.reviews_flat)
-        relations = {
-            **written.tables,
-            "reviews_flat": flat,
-            "standard_reviews_flat": standard_reviews_flat(flat),
-        }
-        report = stage(quality.audit(relations, audit_rules_list(rules), spark))
+        report = stage(audit_published(spark, out_root, audit_rules_list(rules)))
         report.write.parquet(f"{folder}/_audit")
-    return BuildResult(out_root, folder, written, report, relations)
+    return BuildResult(out_root, folder, written, report, written.relations())
 
 
 def source_stamps(records: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 POINTER = "_current"
 POINTER_SCHEMA = "number bigint, segments string, layout string"
+COUNTS = "_counted"
+COUNTS_SCHEMA = "segment string, asked string, folder string"
 PART = "part"
 
 
@@ -72,16 +74,36 @@ def publish(spark: SparkSession, root: str, segments: list[str], layout: Layout
     )
 
 
-def _pointers(spark: SparkSession, root: str) -> list[Row]:
-    """All published lists; none if nothing was ever published.  Any other read error is raised."""
+def _notes(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """All one-record files of a folder; none if nothing was ever written.  Any other read error is raised."""
     try:
-        return spark.read.schema(POINTER_SCHEMA).json(f"{root.rstrip('/')}/{POINTER}").collect()
+        return spark.read.schema(schema).json(path).collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
 
 
+def _pointers(spark: SparkSession, root: str) -> list[Row]:
+    return _notes(spark, f"{root.rstrip('/')}/{POINTER}", POINTER_SCHEMA)
+
+
+def add_counts(spark: SparkSession, root: str, segment: str, asked: str, counts: DataFrame) -> str:
+    """Write the value counts of a segment for the columns described by ``asked``; they are found once complete."""
+    folder = f"{segment}/_counts-{uuid.uuid4().hex[:16]}"
+    counts.write.parquet(folder)
+    spark.createDataFrame([(segment, asked, folder)], COUNTS_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root.rstrip('/')}/{COUNTS}"
+    )
+    return folder
+
+
+def stored_counts(spark: SparkSession, root: str, asked: str) -> dict[str, str]:
+    """Folders with the value counts for ``asked``, by segment."""
+    notes = _notes(spark, f"{root.rstrip('/')}/{COUNTS}", COUNTS_SCHEMA)
+    return {r["segment"]: r["folder"] for r in notes if r["asked"] == asked}
+
+
 def current_segments(spark: SparkSession, root: str) -> list[str]:
     rows = _pointers(spark, root)
     return json.loads(max(rows, key=lambda r: r["number"])["segments"]) if rows else []

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from needledrop.operators.warehouse import part_of
+from needledrop.plans.audits import audit_published
 from needledrop.plans.build import build_warehouse, read_warehouse
 from needledrop.plans.incremental import KeyConflictError, append_batch, append_rows, merge_refetched
 from needledrop.sources import warehouse_store as store
@@ -136,3 +137,32 @@ def test_repeated_keys_inside_a_batch_go_in_once(spark, scratch):
     assert spark.read.parquet(path).count() == 1
     assert append_rows(spark, path, batch, ["k"], "warn").count() == 2
     assert {tuple(r) for r in spark.read.parquet(path).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_audit_counts_each_segment_once(spark, scratch):
+    """After an append and a merge, earlier segments are judged by their stored counts."""
+    root = f"{scratch}/audited"
+    rules = [
+        {"table_name": "tombstone_label_map", "column_name": "label", "rule": "unique"},
+        {"table_name": "artist_review_map", "column_name": "artist_id", "rule": "relationships", "parent_table": "artists", "parent_column": "artist_id"},
+        {"table_name": "reviews_flat", "column_name": "title", "rule": "unique"},
+        {"table_name": "standard_reviews_flat", "column_name": "genres", "rule": "not_null"},
+        {"table_name": "reviews", "column_name": "nothing", "rule": "not_null"},
+    ]
+
+    def violations():
+        return [r["violations"] for r in sorted(audit_published(spark, root, rules).collect(), key=lambda r: rules.index(
+            next(x for x in rules if x["table_name"] == r["table_name"])))]
+
+    def page(title, label):
+        return review_page(cards=[card(title, labels=(label,))])
+
+    early = [("/r/a/", T1, page("One", "L1")), ("/r/b/", T1, page("Two", "L2"))]
+    build_warehouse(spark, snaps(spark, early), no_overrides(spark), None, root, parts=8)
+    assert violations() == [0, 0, 0, 0, None]
+    append_batch(spark, root, snaps(spark, [("/r/c/", T1, page("One", "L2"))]), no_overrides(spark))
+    assert violations() == [1, 0, 1, 0, None]
+    merge_refetched(spark, root, snaps(spark, [("/r/b/", T2, page("Three", "L3"))]), no_overrides(spark))
+    assert violations() == [0, 0, 1, 0, None]
+    counts = spark.read.json(f"{root}/{store.COUNTS}").collect()
+    assert sorted(r["segment"] for r in counts) == sorted(store.current_segments(spark, root))

@@ -65,3 +65,7 @@ def test_failed_rules_are_signalled(spark, caplog):
     with pytest.raises(AuditFailedError, match="unique t.k"):
         signal_failures(report, strict=True)
     signal_failures(report.where("passed"), strict=True)
+
+
+def test_unknown_names_only(spark):
+    assert [r["violations"] for r in quality.audit({}, RULES[:1], spark).collect()] == [None]
