@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .common import saved, table
 
@@ -40,7 +41,7 @@ K1, B = 1.2, 0.75
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "doc_id {}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+PIECES = "doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 @lru_cache(maxsize=2)
@@ -53,6 +54,20 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _slow_encoding(ranks_file: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def token_ids(text: str | None, ranks_file: str) -> list[int]:
+    """The ids of a text; null has none."""
+    try:
+        return encoding(ranks_file).encode(text or "", allowed_special="all")
+    except ValueError:
+        # White space that runs over hundreds of thousands of characters exhausts the splitter's stack.
+        return _slow_encoding(ranks_file).encode(text, add_special_tokens=False).ids
+
+
 def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -67,7 +82,7 @@ def _tokenized(docs: DataFrame, ranks_file: str, window: int) -> DataFrame:
                 part = batch.iloc[at : at + 500]
                 rows = []
                 for text in part["text"]:
-                    ids = np.array([*codec.encode(text or "", allowed_special="all"), END], "<u4")
+                    ids = np.array([*token_ids(text, ranks_file), END], "<u4")
                     cut = len(ids) // window * window
                     rows.append((number, len(ids), ids[:cut].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes(),
                                  ids[cut:].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes()))
@@ -76,10 +91,7 @@ def _tokenized(docs: DataFrame, ranks_file: str, window: int) -> DataFrame:
                 frame.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield frame
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, f"doc_id {kind}, number bigint, doc_tokens bigint, body binary, rest binary"
-    )
+    return docs.mapInPandas(encode, "doc_id string, number bigint, doc_tokens bigint, body binary, rest binary")
 
 
 def _whole_windows(tokens: DataFrame, window: int, width: int) -> DataFrame:
@@ -97,8 +109,7 @@ def _whole_windows(tokens: DataFrame, window: int, width: int) -> DataFrame:
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.where("length(body) > 0").select("doc_id", "number", "doc_tokens", "body").mapInPandas(split, PIECES.format(kind))
+    return tokens.where("length(body) > 0").select("doc_id", "number", "doc_tokens", "body").mapInPandas(split, PIECES)
 
 
 def _document_frequencies(rests: DataFrame, vocabulary: int, width: int) -> np.ndarray:
@@ -217,6 +228,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, shard
     """
     codec = encoding(ranks_file)
     vocabulary, width = codec.n_vocab, 2 if codec.n_vocab <= 65536 else 4
+    # Where some ids are null, pandas would turn the others into floating-point numbers.
+    kind, docs = docs.schema["doc_id"].dataType, docs.select(F.col("doc_id").cast("string"), "text")
     tokens = saved(_tokenized(docs, ranks_file, window), "tokens")
     rests = tokens.where("length(rest) > 0").select("doc_id", "number", "doc_tokens", "rest")
     frequency, total = _document_frequencies(rests, vocabulary, width), rests.count()
@@ -244,11 +257,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, shard
             )
             sequences += int(pieces.sequence.max()) + 1
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     # The number splits documents with equal keys, such as copies, among several tasks.
     sorted_rests = keyed.repartitionByRange(parts, "key", "number").sortWithinPartitions("key", "number")
-    shared = sorted_rests.select("doc_id", "doc_tokens", "rest").mapInPandas(pack, PIECES.format(kind))
-    return _whole_windows(tokens, window, width).unionByName(shared)
+    shared = sorted_rests.select("doc_id", "doc_tokens", "rest").mapInPandas(pack, PIECES)
+    return _whole_windows(tokens, window, width).unionByName(shared).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -286,17 +286,29 @@ def train_network(texts: DataFrame, slots: dict[bytes, int], frequency: np.ndarr
     return network
 
 
+def common_words(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent of the counted words, at most `COMMON_WORDS`, by falling count.
+
+    Counts in narrow bands show where to cut, so only these words reach the driver."""
+    banded = counts.withColumn("band", F.floor(F.log2("n") * 64))
+    bands = banded.groupBy("band").agg(F.count("*").alias("words")).toPandas().sort_values("band", ascending=False)
+    kept = bands["band"][bands["words"].cumsum() <= COMMON_WORDS]
+    least = int(kept.min()) if len(kept) else 1 << 20
+    return banded.where(F.col("band") >= least).drop("band").toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs` (doc_id, text).
 
     The rows where `learn` holds are learned from.  Null and empty texts are one end
     token; repeated rows are scored each for itself.  Scores are log10 probabilities.
     """
-    marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn"))
+    # Where some ids are null, pandas would turn the others into floating-point numbers.
+    marked = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(learn, F.lit(True)).alias("learn"))
     training = marked.where("learn")
     counts = saved(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = common_words(counts)
     known = dict(zip(map(bytes, common["word"]), common["n"].tolist()))
     # The end takes the first slot, which is also what the network sees before a text.
     ranked = [END, *[w for w in known if w != END][: RARE - 1]]
@@ -329,9 +341,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             number += len(part)
             yield frame
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     scored = saved(
-        marked.mapInPandas(score, f"doc_id {kind}, learn boolean, number bigint, n_tokens bigint, n_known bigint, "
+        marked.mapInPandas(score, "doc_id string, learn boolean, number bigint, n_tokens bigint, n_known bigint, "
                                   "base_score double, score double, unsure array<bigint>"), "scores")
     more = (
         scored.select("number", F.explode("unsure").alias("hash"))
@@ -341,7 +352,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     )
     gain = F.coalesce("gain", F.lit(0.0))
     return scored.drop("unsure").join(more, "number", "left").select(
-        "doc_id",
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType),
         (~F.col("learn")).alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),

@@ -84,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, most: int
     verdict = reduce(lambda rest, r: F.when(F.col("rule") == r, rules[r]).otherwise(rest), rules, F.lit(None).cast("string"))
     parted = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = parted.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("by_rule", verdict)
-    totals = {r["by_rule"]: r["count"] for r in ruled.where("rule IS NOT NULL").groupBy("by_rule").count().collect()}
+    decided = ruled.where("rule IS NOT NULL").groupBy("by_rule").agg(F.approx_count_distinct("url").alias("urls"))
+    totals = {r["by_rule"]: r["urls"] for r in decided.collect()}
     if len(totals) < 2:
         return ruled.select("page_id", "host", "path", "rule", F.lit(next(iter(totals), "allow")).alias("verdict"),
                             F.lit(None).cast("double").alias("score"))
@@ -96,8 +97,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, most: int
     means = suffixes.agg(F.avg("f_suffix_rows"), F.avg("f_suffix_blocked")).first()
     known = lexical.join(suffixes, "suffix", "left").fillna(dict(zip(("f_suffix_rows", "f_suffix_blocked"), means)))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
-    part = min(1.0, most / sum(totals.values()))
-    training = rows.where(F.col("label").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * part)))
+    # Up to half of the sample for each verdict, so that neither is missing; repeated URLs count once.
+    part = F.when(F.col("label") == 1, most / 2 / totals["block"]).otherwise(most / 2 / totals["allow"])
+    training = rows.where(F.col("label").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < 1_000_000 * part)).dropDuplicates(["url"])
     # How often rules block says nothing about other URLs, so both verdicts weigh the same.
     weight = F.when(F.col("label") == 1, 1 / totals["block"]).otherwise(1 / totals["allow"]) * sum(totals.values())
     trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, weightCol="weight").fit(
