@@ -142,7 +142,8 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield anchors(values[at : at + 2000], max_bits)
 
     placed = prints.mapInPandas(place, "anchor bigint, print bigint, home boolean")
-    visitors = placed.select("anchor", F.col("print").alias("y"))
+    # A fingerprint has over a hundred anchors, which size estimates don't see: never gather them for a broadcast.
+    visitors = placed.select("anchor", F.col("print").alias("y")).hint("merge")
     return (
         placed.where("home")
         .select("anchor", F.col("print").alias("x"))

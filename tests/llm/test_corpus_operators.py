@@ -117,6 +117,13 @@ def test_anchors_meet_for_every_pattern_of_four_bits():
     assert {i for i, _ in at_home & visiting} == set(range(400))
 
 
+def test_anchors_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "print bigint")
+    linked = simhash.linked_prints(prints)
+    assert sorted(map(tuple, linked.collect())) == [(1, 3), (1, 1 << 40), (3, 1 << 40)]
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_phrases_in_several_blocks(spark, docs, no_docs, monkeypatch):
     sources = texts()
     items = [(1, " ".join(sources[2].split()[:12])), (2, "w1 the"), (3, sources[9]), (3, "w2"), (4, ""), (None, "w3"), (5, None)]
