@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from needledrop.operators import analytics as A
 from needledrop.operators.critics import author_adjusted_scores
 from needledrop.operators.differences import build_differences
-from needledrop.operators.mentions import artist_mentions
+from needledrop.operators.mentions import _by_rarest_part, artist_mentions
 from needledrop.operators.warehouse import TABLE_NAMES
 from needledrop.plans import build, load_jobs
 from needledrop.plans.warehouse import ReviewWarehouse
@@ -23,6 +23,19 @@ OVERRIDES = "title string, artist string, body string"
 RULES = "table_name string, column_name string, rule string, parent_table string, parent_column string"
 
 
+def test_names_of_common_words_wait_under_a_pair_of_them(spark):
+    names = spark.createDataFrame([(f"{a} {b}",) for a in ("Red", "Blue") for b in ("Sun", "Moon")] + [("Red",)], "name string")
+    assert all(r.part == r.name for r in _by_rarest_part(names).collect() if " " in r.name)
+
+
+def test_parts_of_bodies_are_never_broadcast(spark):
+    reviews = spark.createDataFrame([("/a/", "As Red Sun did.")], "review_url string, body string")
+    artists = spark.createDataFrame([("1", "Red Sun")], "artist_id string, name string")
+    credits = spark.createDataFrame([], "review_url string, artist_id string")
+    plan = artist_mentions(reviews, artists, credits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan or "leftHint=(strategy=merge)" in plan
+
+
 def test_mentions_match_a_scan_of_every_position(spark):
     names = ["Tide", "The Tide", "!!!", "A\\E(b", "Ōkami", "aa aa", "’68", "Tide", ""]
     bodies = ["The Tide, Tides and Tide2 by Tide", "!!!! wow!!! no", "A\\E(b A\\E(bc", "Ōkami’s aa aa aa aaa", "’68 '68", "", None]
