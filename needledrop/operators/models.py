@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,17 +91,28 @@ def reissue_features(records: DataFrame) -> DataFrame:
     )
 
 
-def reissue_model(features: DataFrame, num_features: int = 1 << 18):
-    pipeline = Pipeline(
+def reissue_inputs(features: DataFrame, num_features: int = 1 << 18) -> tuple[PipelineModel, DataFrame]:
+    """The fitted steps that turn reviews into vectors, and ``features`` as (label, features).
+
+    The assembler names each of the vector's values in the column's metadata, which every
+    task of every training step would carry along.  So the vectors are stored under a column
+    that only states their size."""
+    numbers = ["n_years", "lag", "span", "words"]
+    steps = Pipeline(
         stages=[
             _tokens(),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="tfidf"),
-            VectorAssembler(inputCols=["n_years", "lag", "span", "words", "tfidf"], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0),
+            VectorAssembler(inputCols=[*numbers, "tfidf"], outputCol="features"),
         ]
-    )
-    return pipeline.fit(features)
+    ).fit(features)
+    size = {"ml_attr": {"num_attrs": len(numbers) + num_features}}
+    return steps, stage(steps.transform(features).select("label", F.col("features").alias("features", metadata=size)))
+
+
+def reissue_model(features: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
+    steps, inputs = reissue_inputs(features, num_features)
+    return PipelineModel([steps, LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(inputs)])
 
 
 def score_unmarked_reissues(records: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def test_reissues_are_found_by_a_model_that_has_not_seen_them(spark):
     others = [r["reissue_score"] for r in scores if r["release_years"] == 1]
     assert len(missed) == 15 and len(others) == 30
     assert min(missed) > max(others)
+
+
+def test_training_vectors_do_not_name_their_values(spark):
+    rows = [(1.0, 2.0, 0.0, 3.0, "an old record again", 1.0), (1.0, 0.0, 0.0, 3.0, "a new record", 0.0)]
+    features = spark.createDataFrame(rows, "n_years double, lag double, span double, words double, body string, label double")
+    _, inputs = models.reissue_inputs(features)
+    assert inputs.schema["features"].metadata == {"ml_attr": {"num_attrs": 4 + (1 << 18)}}
+    assert inputs.first().features.size == 4 + (1 << 18)
