@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from needledrop.functions import columns as C
 from needledrop.operators import reviews as R
 from needledrop.operators import views as V
 from needledrop.operators import warehouse as W
+from needledrop.operators.pages import PAGES_AT_ONCE, _few_pages
 from needledrop.plans.warehouse import ReviewWarehouse
 
 from pagegen import PREAMBLE, card, review_page
@@ -189,3 +191,10 @@ def test_flat_view_from_records_equals_view_over_tables(spark, data_dir):
     from_records = sorted(tuple(r) for r in V.reviews_flat_from_records(wh.records, wh.table("artists")).collect())
     over_tables = sorted(tuple(r) for r in V.reviews_flat(wh.tables).collect())
     assert from_records == over_tables
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"html": [str(i) for i in range(1000)]})
+    slices = list(_few_pages([batch, batch.slice(0, 0)]))
+    assert max(s.num_rows for s in slices) <= PAGES_AT_ONCE
+    assert [h for s in slices for h in s.column("html").to_pylist()] == batch.column("html").to_pylist()
