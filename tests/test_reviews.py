@@ -8,7 +8,7 @@ from needledrop.functions import columns as C
 from needledrop.operators import reviews as R
 from needledrop.operators import views as V
 from needledrop.operators import warehouse as W
-from needledrop.operators.pages import PAGES_AT_ONCE, _few_pages
+from needledrop.operators.pages import PAGES_AT_ONCE, _each_page, _few_pages
 from needledrop.plans.warehouse import ReviewWarehouse
 
 from pagegen import PREAMBLE, card, review_page
@@ -198,3 +198,17 @@ def test_pages_are_parsed_a_few_at_a_time():
     slices = list(_few_pages([batch, batch.slice(0, 0)]))
     assert max(s.num_rows for s in slices) <= PAGES_AT_ONCE
     assert [h for s in slices for h in s.column("html").to_pylist()] == batch.column("html").to_pylist()
+
+
+def test_batches_of_pages_become_text_a_few_at_a_time():
+    taken = []
+
+    class Batch(list):
+        def slice(self, at, n):
+            taken.append(min(n, len(self) - at))
+            return pa.array(self[at : at + n], pa.string())
+
+    pages = Batch([*map(str, range(1000)), None])
+    assert _each_page(lambda page: page and page * 2, pages, pa.string()).to_pylist() == [p and p * 2 for p in pages]
+    assert sum(taken) == 1001 and max(taken) <= PAGES_AT_ONCE
+    assert len(_each_page(len, Batch(), pa.int64())) == 0
