@@ -59,13 +59,13 @@ def _slow_encoding(ranks_file: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
 
 
-def token_ids(text: str | None, ranks_file: str) -> list[int]:
+def token_ids(text: str | None, ranks_file: str) -> np.ndarray:
     """The ids of a text; null has none."""
     try:
-        return encoding(ranks_file).encode(text or "", allowed_special="all")
+        return encoding(ranks_file).encode_to_numpy(text or "", allowed_special="all")
     except ValueError:
         # White space that runs over hundreds of thousands of characters exhausts the splitter's stack.
-        return _slow_encoding(ranks_file).encode(text, add_special_tokens=False).ids
+        return np.array(_slow_encoding(ranks_file).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def vocabulary_file() -> str:
@@ -82,7 +82,7 @@ def _tokenized(docs: DataFrame, ranks_file: str, window: int) -> DataFrame:
                 part = batch.iloc[at : at + 500]
                 rows = []
                 for text in part["text"]:
-                    ids = np.array([*token_ids(text, ranks_file), END], "<u4")
+                    ids = np.append(token_ids(text, ranks_file), np.uint32(END))
                     cut = len(ids) // window * window
                     rows.append((number, len(ids), ids[:cut].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes(),
                                  ids[cut:].astype("<u2" if codec.n_vocab <= 65536 else "<u4").tobytes()))
@@ -185,15 +185,24 @@ class ShardIndex:
         places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.bincount(self.owner[places], self.score[places], minlength=len(self.terms))
 
+    def forget(self, used: np.ndarray) -> None:
+        """Drop the entries of the documents marked in `used`; the scores of the others stay exactly the same."""
+        kept = ~used[self.owner]
+        self.starts = np.concatenate([[0], np.cumsum(kept)])[self.starts]
+        self.owner, self.score = self.owner[kept], self.score[kept]
+
 
 def fill_windows(documents: list[np.ndarray], weights: np.ndarray, window: int) -> list[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of pieces that cover every document exactly once."""
     index, pieces = ShardIndex(documents, weights), []
     left, done = np.array([len(d) for d in documents]), np.zeros(len(documents), int)
-    sequence = 0
+    sequence, indexed = 0, len(documents)
     for seed in np.argsort(-left, kind="stable").tolist():
         if not left[seed]:
             continue
+        if 4 * (waiting := np.count_nonzero(left)) < 3 * indexed:
+            index.forget(left == 0)
+            indexed = waiting
         room, scores = window, index.scores(seed)
 
         def take(document: int, length: int) -> None:

@@ -157,6 +157,17 @@ def test_cut_spans():
     assert decontaminate.cut_spans("Keep, é this: not this! End.", np.array([3, 5])) == "Keep, é this: ! End."
 
 
+def test_used_documents_leave_the_index_without_changing_other_scores():
+    rng = np.random.default_rng(3)
+    documents = [rng.integers(0, 50, rng.integers(1, 40)) for _ in range(30)]
+    index = packing.ShardIndex(documents, rng.random(50))
+    before, entries, used = [index.scores(d) for d in range(30)], len(index.owner), np.arange(30) % 3 == 0
+    index.forget(used)
+    assert len(index.owner) < entries
+    for document, scores in enumerate(before):
+        assert (index.scores(document) == np.where(used, 0, scores)).all()
+
+
 def test_packing_round_trip(docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs, packing.vocabulary_file(), window=64).toPandas()
