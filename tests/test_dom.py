@@ -1,4 +1,4 @@
-from needledrop.functions import pages
+from needledrop.functions import dom, pages
 from needledrop.functions.dom import has_element_within, parse_html
 
 from pagegen import card, review_page
@@ -57,6 +57,18 @@ def test_readiness():
     assert not has_element_within('<div class="review-body"></div><div id="site-content"></div>', "site-content", "review-body")
 
 
+def test_readiness_is_known_before_the_end_of_the_page(monkeypatch):
+    seen, start = [], dom._TreeBuilder.start
+    monkeypatch.setattr(dom._TreeBuilder, "start", lambda self, tag, attrs: seen.append(tag) or start(self, tag, attrs))
+    page = '<div id="site-content"><div class="review-body">' + "<p>text</p>" * 1000
+    assert has_element_within(page, "site-content", "review-body")
+    assert len(seen) == 2
+    # The second link closes the first, and the block inside moves out of it.
+    moved = '<a id="site-content"><div class="review-body"><a>'
+    assert not has_element_within(moved, "site-content", "review-body")
+    assert has_element_within(moved[:-3], "site-content", "review-body")
+
+
 def test_review_fields_of_the_minimal_page():
     f = pages.review_fields(review_page())
     assert f["artists"] == [{"name": "Tide", "href": "/artists/12-tide/"}, {"name": "Guest Choir", "href": None}]
