@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pyarrow as pa
 import pytest
@@ -212,3 +213,14 @@ def test_batches_of_pages_become_text_a_few_at_a_time():
     assert _each_page(lambda page: page and page * 2, pages, pa.string()).to_pylist() == [p and p * 2 for p in pages]
     assert sum(taken) == 1001 and max(taken) <= PAGES_AT_ONCE
     assert len(_each_page(len, Batch(), pa.int64())) == 0
+
+
+def test_trimming_does_not_search_the_text_between(spark):
+    spaces = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
+    gap = " " * 300_000
+    texts = [f"{spaces}a{gap}b{spaces}", f"a{spaces}b", spaces, "", "\u200ba\u180e", None]
+    started = time.monotonic()
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", C.utrim("t")).collect()
+    assert [v for _, v in sorted(map(tuple, found))] == [t and t.strip() for t in texts]
+    # A pattern for trailing space starts anew at each space of the gap, which takes minutes.
+    assert time.monotonic() - started < 30
