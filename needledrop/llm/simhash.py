@@ -160,16 +160,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, max_bits: int =
     component_id is the smallest doc_id that can be reached over links.  Null and
     empty texts share fingerprint zero.  A row without doc_id keeps it null and
     gets its group's id, which is null if no row of the group has one.
+
+    Joins of tables with a row per document or fingerprint are merged: such columns
+    pack so well that the planner, judging by file size, would gather them on the driver.
     """
     marked = saved(docs.select("doc_id", fingerprint_column(F.col("text"), size).alias("print")), "prints")
     firsts = saved(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     groups = connected_components(linked_prints(firsts.select("print"), max_bits), "x", "y")
-    labelled = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
+    labelled = firsts.hint("merge").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")
     )
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(ids, "component").select("print", "component_id")
-    return marked.join(named, "print")
+    named = labelled.hint("merge").join(ids, "component").select("print", "component_id")
+    return marked.hint("merge").join(named, "print")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
@@ -180,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, max_bits: int = M
     """
     groups = near_duplicate_groups(docs, size, max_bits)
     keep = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = docs.hint("merge").join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return first.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -124,6 +124,16 @@ def test_anchors_are_never_broadcast(spark):
     assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_never_broadcast_for_their_groups(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z"), (None, None)], "doc_id bigint, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # The links' own components join on nodes, of which there are few.
+    joins = [line for line in plan.splitlines() if "Join " in line and "[node#" not in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+
+
 def test_benchmark_phrases_in_several_blocks(spark, docs, no_docs, monkeypatch):
     sources = texts()
     items = [(1, " ".join(sources[2].split()[:12])), (2, "w1 the"), (3, sources[9]), (3, "w2"), (4, ""), (None, "w3"), (5, None)]
