@@ -38,34 +38,53 @@ RATE = 0.08
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 COMMON_WORDS = 200_000
 
-#: Rows per matrix product: numpy multiplies small blocks on the calling thread, where large ones would start
-#: threads that compete with the other tasks of the executor.
-BLOCK = 512
+#: Rows of a block when choosing a class, and a word within a class.  Blocks are multiplied one by one: numpy does small
+#: products on the calling thread, where large ones would start threads that compete with the other tasks of the executor.
+CLASS_BLOCK, WORD_BLOCK = 512, 32
 
 END, RARE = b"", (CLASSES - 1) * CLASS_WORDS
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """rows @ matrix, in blocks of rows."""
-    whole = len(rows) // BLOCK * BLOCK
-    blocks = rows[:whole].reshape(-1, BLOCK, rows.shape[1]) @ matrix
-    return np.concatenate([blocks.reshape(whole, matrix.shape[1]), rows[whole:] @ matrix])
-
-
-def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """left.T @ right, in blocks of rows."""
-    whole = len(left) // BLOCK * BLOCK
-    blocks = [a[:whole].reshape(-1, BLOCK, a.shape[1]) for a in (left, right)]
-    return (blocks[0].swapaxes(1, 2) @ blocks[1]).sum(0) + left[whole:].T @ right[whole:]
+    # Numpy's tanh takes a third of the time of a division by 1 + exp(-x).
+    return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
+
+
+def _blocks(group: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in blocks of `size` rows of one group, filled up with -1, and the group of each block."""
+    order, counts = np.argsort(group.astype(np.int8), kind="stable"), np.bincount(group)
+    blocks = -(-counts // size)
+    shift = (np.cumsum(blocks) - blocks) * size - (np.cumsum(counts) - counts)
+    rows = np.full(blocks.sum() * size, -1)
+    rows[np.arange(len(group)) + np.repeat(shift, counts)] = order
+    return rows.reshape(-1, size), np.repeat(np.arange(len(counts)), blocks)
+
+
+def _chances(states, matrices, biases, group, chosen, size: int, learn: bool):
+    """Log softmax of each row's state @ matrix + bias at its chosen column; a row's group names its matrix and bias.
+
+    With `learn`, also the gradients of their sum: of the matrices, the biases and the states."""
+    rows, owner = _blocks(group, size)
+    used, own, matrix = rows >= 0, states.take(rows, 0, mode="wrap"), matrices[owner]
+    # One column per row, so that sums and maxima run along whole vectors.
+    x = matrix.swapaxes(1, 2) @ own.swapaxes(1, 2)
+    x += biases[owner][:, :, None]
+    x -= x.max(1, keepdims=True)
+    place = np.arange(len(rows))[:, None], chosen[rows], np.arange(size)
+    score = x[place]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    found, slopes = np.empty(len(states), "f4"), None
+    found[rows[used]] = (score - np.log(total))[used]
+    if learn:
+        x *= np.where(used, -1 / total, 0)[:, None]
+        x[place] += used
+        slopes = np.zeros_like(matrices), np.zeros_like(biases), np.empty_like(states)
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        slopes[0][owner[first]] = np.add.reduceat(own.swapaxes(1, 2) @ x.swapaxes(1, 2), first)
+        slopes[1][owner[first]] = np.add.reduceat(x.sum(2), first)
+        slopes[2][rows[used]] = (x.swapaxes(1, 2) @ matrix.swapaxes(1, 2))[used]
+    return found, slopes
 
 
 class GatedNetwork:
@@ -87,63 +106,60 @@ class GatedNetwork:
         weights["word_bias"] = np.log(share / share.sum(1, keepdims=True)).astype("f4")
         return cls(weights)
 
-    def run(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+    def run(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """States after each step of (steps, lanes) input words; the state is cleared where a text starts."""
-        outputs, trail = np.empty((*words.shape, HIDDEN), "f4"), []
-        for t, (ids, first) in enumerate(zip(words, starts)):
-            before = state * ~first[:, None]
-            given, carried = self.w["input"][ids], before @ self.w["state"]
-            gates = _sigmoid(given[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
-            state = keep * before + (1 - keep) * fresh
-            outputs[t] = state
-            trail.append((before, keep, reset, fresh, carried[:, 2 * HIDDEN :]))
-        return outputs, trail
+        outputs = np.empty((*words.shape, HIDDEN), "f4")
+        before, fresh, carried = np.empty_like(outputs), np.empty_like(outputs), np.empty_like(outputs)
+        gates = np.empty((*words.shape, 2 * HIDDEN), "f4")
+        given, going = self.w["input"].take(words, 0), (~starts[:, :, None]).astype("f4")
+        for t in range(len(words)):
+            np.multiply(state, going[t], out=before[t])
+            moved = before[t] @ self.w["state"]
+            carried[t] = moved[:, 2 * HIDDEN :]
+            gates[t] = _sigmoid(given[t, :, : 2 * HIDDEN] + moved[:, : 2 * HIDDEN])
+            keep, reset = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
+            np.tanh(given[t, :, 2 * HIDDEN :] + reset * carried[t], out=fresh[t])
+            state = np.add(fresh[t], keep * (before[t] - fresh[t]), out=outputs[t])
+        return outputs, (before, gates[:, :, :HIDDEN], gates[:, :, HIDDEN:], fresh, carried, going)
 
     def log_chances(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None):
         """Natural log probability of each target word; with `slopes`, also gradients, and those of the states."""
         classes, words = np.divmod(targets, CLASS_WORDS)
-        row = np.arange(len(targets))
-        by_class = _log_softmax(_product(states, self.w["class"]) + self.w["class_bias"])
-        found, back = by_class[row, classes], None
-        if slopes is not None:
-            error = -np.exp(by_class)
-            error[row, classes] += 1
-            slopes["class"], slopes["class_bias"] = _summed_product(states, error), error.sum(0)
-            slopes["word"], slopes["word_bias"] = np.zeros_like(self.w["word"]), np.zeros_like(self.w["word_bias"])
-            back = _product(error, self.w["class"].T)
-        order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(edges[:-1])).tolist():
-            here = order[edges[c] : edges[c + 1]]
-            own = states[here]
-            in_class = _log_softmax(_product(own, self.w["word"][c]) + self.w["word_bias"][c])
-            found[here] += in_class[np.arange(len(here)), words[here]]
-            if slopes is not None:
-                error = -np.exp(in_class)
-                error[np.arange(len(here)), words[here]] += 1
-                slopes["word"][c], slopes["word_bias"][c] = _summed_product(own, error), error.sum(0)
-                back[here] += _product(error, self.w["word"][c].T)
+        learn, back = slopes is not None, None
+        found, own = _chances(
+            states, self.w["class"][None], self.w["class_bias"][None], np.zeros_like(classes), classes, CLASS_BLOCK, learn
+        )
+        # The last class has a single slot, so the class says it all.
+        several = np.flatnonzero(classes < CLASSES - 1)
+        in_class, within = _chances(
+            states[several], self.w["word"], self.w["word_bias"], classes[several], words[several], WORD_BLOCK, learn
+        )
+        found[several] += in_class
+        if learn:
+            (slopes["class"],), (slopes["class_bias"],), back = own
+            slopes["word"], slopes["word_bias"], more = within
+            back[several] += more
         return found, back
 
     def slopes(self, words, starts, targets, valid, state) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the log likelihood over one window, and the state after it."""
-        outputs, trail = self.run(words, starts, state)
+        outputs, (before, keep, reset, fresh, carried, going) = self.run(words, starts, state)
         slopes: dict[str, np.ndarray] = {}
         back = np.zeros_like(outputs)
         _, back[valid] = self.log_chances(outputs[valid], targets[valid], slopes)
-        slopes["state"] = np.zeros_like(self.w["state"])
-        inputs, later = np.empty((*words.shape, 3 * HIDDEN), "f4"), np.zeros_like(state)
+        # What a change of the state after a step does to the sums inside its update gate, reset gate and new state.
+        to_new = (1 - keep) * (1 - fresh**2)
+        effect = np.concatenate([(before - fresh) * keep * (1 - keep), to_new * carried * reset * (1 - reset), to_new * reset], 2)
+        effect = effect.reshape(*words.shape, 3, HIDDEN)
+        through, later = np.empty((*words.shape, 3 * HIDDEN), "f4"), np.zeros_like(state)
+        weights = np.ascontiguousarray(self.w["state"].T)
         for t in range(len(words) - 1, -1, -1):
-            before, keep, reset, fresh, carried = trail[t]
-            total = back[t] + later
-            new = total * (1 - keep) * (1 - fresh**2)
-            gate = np.hstack([total * (before - fresh) * keep * (1 - keep), new * carried * reset * (1 - reset)])
-            inputs[t] = np.hstack([gate, new])
-            through = np.hstack([gate, new * reset])
-            slopes["state"] += before.T @ through
-            later = (total * keep + through @ self.w["state"].T) * ~starts[t][:, None]
+            back[t] += later
+            np.multiply(effect[t], back[t][:, None], out=through[t].reshape(-1, 3, HIDDEN))
+            later = (back[t] * keep[t] + through[t] @ weights) * going[t]
+        slopes["state"] = (before.swapaxes(1, 2) @ through).sum(0)
+        inputs = through
+        inputs[:, :, 2 * HIDDEN :] = back * to_new
         flat = words.ravel()
         order = np.argsort(flat, kind="stable")
         seen, begin = np.unique(flat[order], return_index=True)

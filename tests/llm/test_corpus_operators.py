@@ -274,6 +274,15 @@ def test_network_slopes_match_differences():
         assert slopes[name][place] == pytest.approx((up - down) / 2e-2, rel=0.02, abs=1e-3)
 
 
+def test_chances_of_all_words_sum_to_one():
+    network = recurrent.GatedNetwork.fresh(np.zeros(recurrent.RARE + 1))
+    states = np.random.default_rng(4).uniform(-1, 1, (3, recurrent.HIDDEN)).astype("f4")
+    every = np.arange(recurrent.RARE + 1)
+    for state in states:
+        found, _ = network.log_chances(np.tile(state, (len(every), 1)), every)
+        assert np.exp(found.astype("f8")).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_archive_round_trip(spark):
     tricky = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\nfoo é"
     pages = [(1, "u", "x" * 200), (2, "u", "x" * 200), (3, "a\r\nb", tricky * 3), (4, None, None), (5, "u", "ab"), (6, "u", "ab"),
